@@ -14,11 +14,18 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import with_customers, with_products
-from ledgerlens.plans import comparisons, reports, segments, trends
+from ledgerlens.plans import approx, baskets, comparisons, customers, dimensions, quality, reports, segments, trends
 from ledgerlens.sources import publish as publishing
-from ledgerlens.sources.tables import read_dim_customers, read_dim_products, read_fact_sales
+from ledgerlens.sources.tables import (
+    read_customer_updates,
+    read_dim_customers,
+    read_dim_products,
+    read_fact_sales,
+    read_table,
+)
 
 # The reporting day used when none is given: the first day after the tables' order history.
 DEFAULT_AS_OF = date(2026, 1, 1)
@@ -196,3 +203,134 @@ def product_report(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_A
     """Publish the product report as table and view ``report_products``."""
     df = reports.product_report(_fact(spark, tables_dir), read_dim_products(spark, tables_dir), as_of)
     return publishing.publish(df, "report_products")
+
+
+# ---------------------------------------------------------------------------- behaviour
+
+def customer_purchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.event_gaps(_fact(spark, tables_dir), "customer_key")
+
+
+def product_sale_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.event_gaps(_fact(spark, tables_dir), "product_key")
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.cohort_retention(_fact(spark, tables_dir))
+
+
+def new_vs_returning_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.new_vs_returning(_fact(spark, tables_dir))
+
+
+def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.repeat_purchase_rate(_fact(spark, tables_dir))
+
+
+def first_purchase_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.first_purchase_category(_fact(spark, tables_dir), read_dim_products(spark, tables_dir))
+
+
+def possible_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.possible_duplicate_customers(read_dim_customers(spark, tables_dir))
+
+
+def age_group_sales(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return customers.age_group_sales(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir),
+                                     read_dim_products(spark, tables_dir), as_of)
+
+
+def product_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.product_lifecycle(_fact(spark, tables_dir), read_dim_products(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------- baskets
+
+def order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.order_summary(_fact(spark, tables_dir))
+
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.basket_size_distribution(_fact(spark, tables_dir))
+
+
+def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.product_pairs(_fact(spark, tables_dir), min_orders=5)
+
+
+def frequent_product_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.frequent_product_sets(_fact(spark, tables_dir), min_orders=20)
+
+
+def category_crossover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.category_crossover(_fact(spark, tables_dir), read_dim_products(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------- quality
+
+def fact_sales_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the deduplicated order lines as table ``fact_sales_dedup`` and return them."""
+    return publishing.publish(quality.dedup_lines(_fact(spark, tables_dir)), "fact_sales_dedup")
+
+
+def fact_sales_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store passing lines as the clean table and failing ones, with reason, as quarantine.
+
+    The validated lines are written once, partitioned into ``status=clean`` and
+    ``status=quarantine`` folders; views ``fact_sales_clean`` and ``fact_sales_quarantine``
+    read one folder each (partition pruning), so the validation joins run a single time.
+    Returns the quarantined lines.
+    """
+    checked = quality.validate_lines(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir),
+                                     read_dim_products(spark, tables_dir))
+    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    path = publishing.write_table(checked.withColumn("status", status), "fact_sales_validated",
+                                  partition_by=["status"])
+    stored = spark.read.parquet(path)
+    clean = stored.where(F.col("status") == "clean").drop("status", "reason")
+    bad = stored.where(F.col("status") == "quarantine").drop("status")
+    clean.createOrReplaceTempView("fact_sales_clean")
+    bad.createOrReplaceTempView("fact_sales_quarantine")
+    return bad
+
+
+def orphan_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_key_report(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir),
+                                     read_dim_products(spark, tables_dir))
+
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ["fact_sales", "dim_customers", "dim_products", "customer_updates"]
+    return quality.column_profile({n: read_table(spark, tables_dir, n) for n in names})
+
+
+def price_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.price_consistency(_fact(spark, tables_dir), read_dim_products(spark, tables_dir))
+
+
+def product_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.product_margin(_fact(spark, tables_dir), read_dim_products(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------- dimension upkeep
+
+def customer_dim_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the change feed into the customer dimension and store it as ``dim_customers_merged``."""
+    merged = dimensions.upsert_customers(read_dim_customers(spark, tables_dir),
+                                         read_customer_updates(spark, tables_dir))
+    return publishing.publish(merged, "dim_customers_merged")
+
+
+def customer_dim_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimensions.customer_history(read_dim_customers(spark, tables_dir),
+                                       read_customer_updates(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------- estimates
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.order_value_quantiles(_fact(spark, tables_dir), read_dim_products(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.top_products_by_lines(_fact(spark, tables_dir))
