@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.joins import with_customers, with_products
 from ledgerlens.plans import approx, baskets, comparisons, customers, dimensions, quality, reports, segments, trends
 from ledgerlens.sources import publish as publishing
+from ledgerlens.streaming import jobs as streaming
 from ledgerlens.sources.tables import (
     read_customer_updates,
     read_dim_customers,
@@ -334,3 +335,22 @@ def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.top_products_by_lines(_fact(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------- streaming
+
+def fact_sales_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream delivered lines into the stored sales table; returns the stored table."""
+    return streaming.ingest_fact_sales(spark, tables_dir)
+
+
+def stream_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaming.stream_sales_by_month(spark, tables_dir)
+
+
+def stream_customer_report(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return streaming.stream_customer_report(spark, tables_dir, as_of)
+
+
+def stream_load_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streaming.stream_load_volume(spark, tables_dir)
