@@ -17,7 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import with_customers, with_products
-from ledgerlens.plans import approx, baskets, comparisons, customers, dimensions, quality, reports, segments, trends
+from ledgerlens.plans import (
+    approx,
+    baskets,
+    comparisons,
+    customers,
+    dimensions,
+    models,
+    quality,
+    refresh,
+    reports,
+    segments,
+    trends,
+)
 from ledgerlens.sources import publish as publishing
 from ledgerlens.streaming import jobs as streaming
 from ledgerlens.sources.tables import (
@@ -354,3 +366,28 @@ def stream_customer_report(spark: SparkSession, tables_dir: str, as_of: date = D
 
 def stream_load_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming.stream_load_volume(spark, tables_dir)
+
+
+# ---------------------------------------------------------------------------- refresh and models
+
+def analytics_refresh(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Republish the nine standard analyses; returns rows written per analysis."""
+    return refresh.refresh_analyses(spark, _fact(spark, tables_dir), read_dim_customers(spark, tables_dir),
+                                    read_dim_products(spark, tables_dir), as_of)
+
+
+def customer_clusters(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return models.customer_clusters(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir), as_of)
+
+
+def churn_model(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return models.churn_scores(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir), as_of)
+
+
+def customer_value_model(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return models.customer_value(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir), as_of)
+
+
+def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    monthly = models.monthly_category_sales(_fact(spark, tables_dir), read_dim_products(spark, tables_dir))
+    return models.seasonal_forecast(monthly, horizon=12)
