@@ -154,6 +154,10 @@ def category_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparisons.hierarchy_rollup(_product_lines(spark, tables_dir))
 
 
+def category_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.category_monthly_trend(_product_lines(spark, tables_dir))
+
+
 def sales_pivot_category_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparisons.category_year_pivot(_product_lines(spark, tables_dir))
 

@@ -175,6 +175,20 @@ def shipping_lead_time(sales: DataFrame) -> DataFrame:
             .orderBy("order_month"))
 
 
+def category_monthly_trend(lines: DataFrame) -> DataFrame:
+    """Monthly sales, distinct customers (fact key) and quantity per product category.
+
+    ``lines`` are order lines joined to products; unknown products and null categories
+    form the null category, so the categories of a month add up to the monthly trend.
+    """
+    return (lines.where(_dated())
+            .groupBy("category", month_start("order_date").alias("order_month"))
+            .agg(F.sum("sales_amount").alias("total_sales"),
+                 F.count_distinct("customer_key").alias("total_customers"),
+                 F.sum("quantity").alias("total_quantity"))
+            .orderBy(F.col("category").asc_nulls_first(), "order_month"))
+
+
 def approx_customers_by_month(sales: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct customers per month with a HyperLogLog++ sketch.
 
@@ -309,3 +323,13 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
        count(*) FILTER (WHERE lead_days < 0) AS shipped_before_order
 FROM k GROUP BY 1 ORDER BY 1
 """
+
+CATEGORY_MONTHLY_TREND_SQL = """
+SELECT p.category, CAST(date_trunc('month', f.order_date) AS DATE) AS order_month,
+       CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+       count(DISTINCT f.customer_key) AS total_customers,
+       CAST(sum(f.quantity) AS BIGINT) AS total_quantity
+FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+WHERE f.order_date IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2
+"""
