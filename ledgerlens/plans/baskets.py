@@ -69,10 +69,11 @@ def product_pairs(sales: DataFrame, min_orders: int = 5) -> DataFrame:
     pruned = items.join(single.select("product_key"), "product_key", "left_semi")
     pairs = (_pairs_in_baskets(pruned).groupBy("a", "b").agg(F.count(F.lit(1)).alias("pair_orders"))
              .where(F.col("pair_orders") >= min_orders))
-    n = basket_count(sales).cast("double")
     sa = single.select(F.col("product_key").alias("a"), F.col("orders").alias("orders_a"))
     sb = single.select(F.col("product_key").alias("b"), F.col("orders").alias("orders_b"))
-    joined = pairs.join(sa, "a").join(sb, "b")
+    # The basket count is bound to a column once, so the plan holds a single scalar subquery.
+    joined = pairs.join(sa, "a").join(sb, "b").withColumn("__n", basket_count(sales).cast("double"))
+    n = F.col("__n")
     support = F.col("pair_orders") / n
     return (joined.select(F.col("a").alias("product_a"), F.col("b").alias("product_b"), "pair_orders",
                           support.alias("support"),
@@ -105,8 +106,9 @@ def frequent_product_sets(sales: DataFrame, min_orders: int = 20) -> DataFrame:
     sets = (singles.select(F.array("product_key").alias("items"), "orders")
             .unionByName(pairs.select(F.array("a", "b").alias("items"), "orders"))
             .unionByName(triples.select(F.array("a", "b", "c").alias("items"), "orders")))
-    return (sets.select("items", F.size("items").cast("int").alias("size"), "orders",
-                        (F.col("orders") / n).alias("support"))
+    return (sets.withColumn("__n", n)
+            .select("items", F.size("items").cast("int").alias("size"), "orders",
+                    (F.col("orders") / F.col("__n")).alias("support"))
             .orderBy("size", "items"))
 
 

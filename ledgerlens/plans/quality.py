@@ -85,30 +85,60 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def _cell(f: T.StructField) -> Column:
+    """(column, text, number) for one value: integers and dates (as day numbers) go in the
+    numeric slot, strings and timestamps in the text slot (timestamps as ISO text)."""
+    c = F.col(f.name)
+    if isinstance(f.dataType, _INTEGRAL):
+        text, num = F.lit(None).cast("string"), c.cast("long")
+    elif isinstance(f.dataType, T.DateType):
+        text, num = F.lit(None).cast("string"), F.unix_date(c).cast("long")
+    else:
+        text, num = _as_text(c, f.dataType), F.lit(None).cast("long")
+    return F.struct(F.lit(f.name).alias("column_name"), text.alias("text"), num.alias("num"))
+
+
+def _render(num: Column, text: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.DateType):
+        return F.date_format(F.date_from_unix_date(num.cast("int")), "yyyy-MM-dd")
+    if isinstance(dtype, _INTEGRAL):
+        return num.cast("string")
+    return text
+
+
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, nulls, distinct values, minimum and maximum of every column, one row per column.
 
-    One aggregation per table computes all columns' statistics together; the per-column
-    rows are then unpivoted from that single result row.
+    The table is unpivoted once into (column, text, number) cells and aggregated in two
+    steps: first per distinct cell, which partial aggregation collapses inside each task,
+    then per column. Distinct values are the non-null groups of the first step, so a
+    table's distinct counts cost one shuffle rather than one expanded copy of the table
+    per column. Integers and dates compare as numbers, strings by code point and
+    timestamps as ISO text; only each column's extremes are formatted.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        aggs += [F.count(c).alias(f"{f.name}__nonnull"), F.count_distinct(c).alias(f"{f.name}__distinct"),
-                 _as_text(F.min(c), f.dataType).alias(f"{f.name}__min"),
-                 _as_text(F.max(c), f.dataType).alias(f"{f.name}__max")]
-    stats = df.agg(*aggs)
-    per_column = F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"),
-                 (F.col("__rows") - F.col(f"{f.name}__nonnull")).alias("null_count"),
-                 F.col(f"{f.name}__distinct").alias("distinct_count"),
-                 F.col(f"{f.name}__min").alias("min_value"),
-                 F.col(f"{f.name}__max").alias("max_value"))
-        for f in df.schema.fields])
-    return (stats.select(F.lit(table_name).alias("table_name"), F.col("__rows").alias("row_count"),
-                         F.explode(per_column).alias("c"))
-            .select("table_name", "c.column_name", "row_count", "c.null_count", "c.distinct_count",
-                    "c.min_value", "c.max_value"))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    long_form = df.select(F.explode(F.array(*[_cell(f) for f in df.schema.fields])).alias("c")).select("c.*")
+    per_value = long_form.groupBy("column_name", "text", "num").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("text").isNotNull() | F.col("num").isNotNull()
+    stats = (per_value.groupBy("column_name")
+             .agg(F.sum("n").alias("row_count"),
+                  F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("null_count"),
+                  F.count(F.when(known, 1)).alias("distinct_count"),
+                  F.min("text").alias("__min_text"), F.max("text").alias("__max_text"),
+                  F.min("num").alias("__min_num"), F.max("num").alias("__max_num")))
+    min_value = F.lit(None).cast("string")
+    max_value = F.lit(None).cast("string")
+    for name, dtype in types.items():
+        is_col = F.col("column_name") == name
+        min_value = F.when(is_col, _render(F.col("__min_num"), F.col("__min_text"), dtype)).otherwise(min_value)
+        max_value = F.when(is_col, _render(F.col("__max_num"), F.col("__max_text"), dtype)).otherwise(max_value)
+    return stats.select(
+        F.lit(table_name).alias("table_name"), "column_name", F.col("row_count").cast("long").alias("row_count"),
+        F.col("null_count").cast("long").alias("null_count"), "distinct_count",
+        min_value.alias("min_value"), max_value.alias("max_value"))
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
