@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import safe_ratio, year_of
+from ledgerlens.operators.materialize import materialize
 from ledgerlens.operators.ranking import row_total
 
 
@@ -39,10 +40,19 @@ def basket_size_distribution(sales: DataFrame) -> DataFrame:
             .orderBy("order_year", "line_count"))
 
 
+def basket_lines(sales: DataFrame) -> DataFrame:
+    """Distinct (order_number, product_key) of lines with a known order; product_key may be null.
+
+    Partial aggregation removes repeated lines inside each task before the shuffle, so an
+    order with very many lines moves at most one row per product it contains.
+    """
+    return (sales.where(F.col("order_number").isNotNull())
+            .select("order_number", "product_key").distinct())
+
+
 def baskets(sales: DataFrame) -> DataFrame:
     """Distinct (order_number, product_key) pairs of lines where both are known."""
-    return (sales.where(F.col("order_number").isNotNull() & F.col("product_key").isNotNull())
-            .select("order_number", "product_key").distinct())
+    return basket_lines(sales).where(F.col("product_key").isNotNull())
 
 
 def basket_count(sales: DataFrame):
@@ -50,29 +60,45 @@ def basket_count(sales: DataFrame):
     return row_total(sales.where(F.col("order_number").isNotNull()).select("order_number").distinct())
 
 
-def _frequent_items(items: DataFrame, min_orders: int) -> DataFrame:
-    return (items.groupBy("product_key").agg(F.count(F.lit(1)).alias("orders"))
-            .where(F.col("orders") >= min_orders))
+class _Baskets:
+    """The baskets of a fact table, stored once, with the products of at least ``min_orders``.
+
+    Every later stage (product counts, pairs, triples, the basket total) reads the stored
+    lines instead of re-scanning the fact table. By the Apriori property a set can only be
+    in ``min_orders`` baskets if each of its products is, so pairs and triples are formed
+    from the pruned lines only; the result stays exact.
+    """
+
+    def __init__(self, sales: DataFrame, min_orders: int):
+        lines = materialize(basket_lines(sales))
+        self.count = row_total(lines.select("order_number").distinct())
+        items = lines.where(F.col("product_key").isNotNull())
+        self.singles = (items.groupBy("product_key").agg(F.count(F.lit(1)).alias("orders"))
+                        .where(F.col("orders") >= min_orders))
+        # The frequent products are at most the catalogue; the planner broadcasts them when
+        # they fit under the broadcast threshold and sort-merges otherwise.
+        self.pruned = items.join(self.singles.select("product_key"), "product_key", "left_semi")
 
+    def pairs_in_baskets(self) -> DataFrame:
+        """(order_number, a, b) for every two frequent products a < b of a basket."""
+        left = self.pruned.select("order_number", F.col("product_key").alias("a"))
+        right = self.pruned.select("order_number", F.col("product_key").alias("b"))
+        return left.join(right, "order_number").where(F.col("a") < F.col("b"))
 
-def _pairs_in_baskets(items: DataFrame) -> DataFrame:
-    """(order_number, a, b) for every two products a < b of a basket."""
-    left = items.select("order_number", F.col("product_key").alias("a"))
-    right = items.select("order_number", F.col("product_key").alias("b"))
-    return left.join(right, "order_number").where(F.col("a") < F.col("b"))
+    def frequent_pairs(self, min_orders: int) -> DataFrame:
+        """(a, b, orders) of pairs in at least ``min_orders`` baskets, counted with map-side combine."""
+        return (self.pairs_in_baskets().groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders"))
+                .where(F.col("orders") >= min_orders))
 
 
 def product_pairs(sales: DataFrame, min_orders: int = 5) -> DataFrame:
     """Products bought together in at least ``min_orders`` baskets, with support, confidence, lift."""
-    items = baskets(sales)
-    single = _frequent_items(items, min_orders)
-    pruned = items.join(single.select("product_key"), "product_key", "left_semi")
-    pairs = (_pairs_in_baskets(pruned).groupBy("a", "b").agg(F.count(F.lit(1)).alias("pair_orders"))
-             .where(F.col("pair_orders") >= min_orders))
-    sa = single.select(F.col("product_key").alias("a"), F.col("orders").alias("orders_a"))
-    sb = single.select(F.col("product_key").alias("b"), F.col("orders").alias("orders_b"))
+    b = _Baskets(sales, min_orders)
+    pairs = b.frequent_pairs(min_orders).withColumnRenamed("orders", "pair_orders")
+    sa = b.singles.select(F.col("product_key").alias("a"), F.col("orders").alias("orders_a"))
+    sb = b.singles.select(F.col("product_key").alias("b"), F.col("orders").alias("orders_b"))
     # The basket count is bound to a column once, so the plan holds a single scalar subquery.
-    joined = pairs.join(sa, "a").join(sb, "b").withColumn("__n", basket_count(sales).cast("double"))
+    joined = pairs.join(sa, "a").join(sb, "b").withColumn("__n", b.count.cast("double"))
     n = F.col("__n")
     support = F.col("pair_orders") / n
     return (joined.select(F.col("a").alias("product_a"), F.col("b").alias("product_b"), "pair_orders",
@@ -85,28 +111,21 @@ def product_pairs(sales: DataFrame, min_orders: int = 5) -> DataFrame:
 
 def frequent_product_sets(sales: DataFrame, min_orders: int = 20) -> DataFrame:
     """All sets of one, two or three products contained in at least ``min_orders`` baskets."""
-    items = baskets(sales)
-    n = basket_count(sales).cast("double")
-    singles = _frequent_items(items, min_orders)
-    pruned = items.join(singles.select("product_key"), "product_key", "left_semi")
-    basket_pairs = _pairs_in_baskets(pruned)
-    pairs = (basket_pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders"))
-             .where(F.col("orders") >= min_orders))
+    b = _Baskets(sales, min_orders)
+    # The frequent pairs are read twice (output and triple candidates), so they are stored.
+    pairs = materialize(b.frequent_pairs(min_orders))
     # Triples (a, b, c) with a < b < c: extend each basket's frequent pair (a, b) by a later
-    # product c of the same basket, keeping it only if (a, c) and (b, c) are frequent too.
-    frequent_pair_keys = pairs.select("a", "b")
-    in_basket = basket_pairs.join(frequent_pair_keys, ["a", "b"], "left_semi")
-    extend = pruned.select("order_number", F.col("product_key").alias("c"))
+    # frequent product c of the same basket. A triple in min_orders baskets has all its
+    # pairs frequent, so the count threshold alone makes the result exact.
+    in_basket = b.pairs_in_baskets().join(pairs.select("a", "b"), ["a", "b"], "left_semi")
+    extend = b.pruned.select("order_number", F.col("product_key").alias("c"))
     triples = (in_basket.join(extend, "order_number").where(F.col("c") > F.col("b"))
-               .join(frequent_pair_keys.select(F.col("a"), F.col("b").alias("c")), ["a", "c"], "left_semi")
-               .join(frequent_pair_keys.select(F.col("a").alias("b"), F.col("b").alias("c")), ["b", "c"],
-                     "left_semi")
                .groupBy("a", "b", "c").agg(F.count(F.lit(1)).alias("orders"))
                .where(F.col("orders") >= min_orders))
-    sets = (singles.select(F.array("product_key").alias("items"), "orders")
+    sets = (b.singles.select(F.array("product_key").alias("items"), "orders")
             .unionByName(pairs.select(F.array("a", "b").alias("items"), "orders"))
             .unionByName(triples.select(F.array("a", "b", "c").alias("items"), "orders")))
-    return (sets.withColumn("__n", n)
+    return (sets.withColumn("__n", b.count.cast("double"))
             .select("items", F.size("items").cast("int").alias("size"), "orders",
                     (F.col("orders") / F.col("__n")).alias("support"))
             .orderBy("size", "items"))

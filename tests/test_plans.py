@@ -71,3 +71,10 @@ def test_shares_take_the_total_as_a_subquery_not_a_single_partition_window(spark
     # Only the subquery's final sum of per-task partial sums gathers into one partition.
     assert "SinglePartition" not in main
     assert "Window" not in main
+
+
+@pytest.mark.parametrize("name", ["product_pairs", "frequent_product_sets"])
+def test_basket_mining_reads_stored_baskets_not_the_fact_table(spark, data_root, name):
+    text = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    assert _fact_scans(text) == []
+    assert "Scan ExistingRDD" in text
