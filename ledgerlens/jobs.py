@@ -94,6 +94,10 @@ def shipping_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.shipping_lead_time(_fact(spark, tables_dir))
 
 
+def order_fulfilment_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.order_fulfilment_by_product(_fact(spark, tables_dir), read_dim_products(spark, tables_dir))
+
+
 def approx_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.approx_customers_by_month(_fact(spark, tables_dir))
 
@@ -146,6 +150,10 @@ def subcategory_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparisons.subcategory_share(_product_lines(spark, tables_dir))
 
 
+def category_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.category_share_by_year(_fact(spark, tables_dir), read_dim_products(spark, tables_dir))
+
+
 def country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparisons.country_share(_customer_lines(spark, tables_dir))
 

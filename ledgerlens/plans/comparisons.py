@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import int_div, percent_text, safe_ratio, sign_label, year_of
+from ledgerlens.operators.joins import with_products
 from ledgerlens.operators.ranking import grand_total
 
 _MEASURES = {
@@ -81,6 +82,25 @@ def subcategory_share(lines: DataFrame) -> DataFrame:
             .orderBy(F.col("category").asc_nulls_first(), F.col("subcategory").asc_nulls_first()))
 
 
+def category_share_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's sales in each order year and its fraction of that year's sales.
+
+    Lines are summed per (year, product) before the product join, so the join moves one
+    row per product and year rather than every line; unknown products and null categories
+    form the null category, so a year's categories add up to the year's sales. The year
+    total is a window over the aggregated rows, one small partition per year.
+    """
+    per_product = (sales.where(F.col("order_date").isNotNull())
+                   .groupBy(year_of("order_date").alias("order_year"), "product_key")
+                   .agg(F.sum("sales_amount").alias("total_sales")))
+    lines = with_products(per_product, products.select("product_key", "category"))
+    grouped = lines.groupBy("order_year", "category").agg(F.sum("total_sales").cast("long").alias("total_sales"))
+    year_sales = F.sum("total_sales").over(Window.partitionBy("order_year"))
+    return (grouped.select("order_year", "category", "total_sales", year_sales.cast("long").alias("year_sales"))
+            .withColumn("share", safe_ratio("total_sales", "year_sales"))
+            .orderBy("order_year", F.col("category").asc_nulls_first()))
+
+
 def country_share(lines: DataFrame) -> DataFrame:
     """Each customer country's sales, buying customers and share of all sales.
 
@@ -208,6 +228,16 @@ SELECT category, subcategory, total_sales, category_sales,
 FROM t ORDER BY category NULLS FIRST, subcategory NULLS FIRST
 """
 
+CATEGORY_SHARE_BY_YEAR_SQL = f"""
+WITH g AS (SELECT CAST(year(f.order_date) AS BIGINT) AS order_year, p.category,
+                  CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
+           FROM {_PRODUCT_LINES} WHERE f.order_date IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT *, CAST(sum(total_sales) OVER (PARTITION BY order_year) AS BIGINT) AS year_sales FROM g)
+SELECT order_year, category, total_sales, year_sales,
+       CASE WHEN year_sales <> 0 THEN total_sales::DOUBLE / year_sales END AS share
+FROM t ORDER BY order_year, category NULLS FIRST
+"""
+
 COUNTRY_SHARE_SQL = f"""
 WITH g AS (SELECT c.country, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
                   count(DISTINCT c.customer_key) AS total_customers

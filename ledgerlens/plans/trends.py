@@ -175,6 +175,33 @@ def shipping_lead_time(sales: DataFrame) -> DataFrame:
             .orderBy("order_month"))
 
 
+def order_fulfilment_by_product(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per catalogue product: shipped lines, order-to-shipment days and late shipments.
+
+    Counts lines whose order and shipping dates are both known. A line is late when it
+    shipped after its due date and shipped early when before its order date. Lines are
+    aggregated per product key first (partial aggregation absorbs best sellers), then the
+    product's name and category are attached; lines of products missing from the
+    dimension are left out.
+    """
+    shipped = (sales.where(F.col("order_date").isNotNull() & F.col("shipping_date").isNotNull()
+                           & F.col("product_key").isNotNull())
+               .select("product_key", "shipping_date", "due_date",
+                       days_between("order_date", "shipping_date").alias("lead_days")))
+    per_product = (shipped.groupBy("product_key")
+                   .agg(F.count(F.lit(1)).alias("shipped_lines"),
+                        F.avg("lead_days").alias("avg_lead_days"),
+                        F.max("lead_days").alias("max_lead_days"),
+                        F.count(F.when(F.col("shipping_date") > F.col("due_date"), 1)).alias("late_lines"),
+                        F.count(F.when(F.col("lead_days") < 0, 1)).alias("shipped_before_order")))
+    dim = products.select("product_key", "product_name", "category")
+    return (per_product.join(dim, "product_key", "inner")
+            .select("product_key", "product_name", "category", "shipped_lines", "avg_lead_days", "max_lead_days",
+                    "late_lines", safe_ratio("late_lines", "shipped_lines").alias("late_share"),
+                    "shipped_before_order")
+            .orderBy("product_key"))
+
+
 def category_monthly_trend(lines: DataFrame) -> DataFrame:
     """Monthly sales, distinct customers (fact key) and quantity per product category.
 
@@ -324,6 +351,23 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
 FROM k GROUP BY 1 ORDER BY 1
 """
 
+ORDER_FULFILMENT_BY_PRODUCT_SQL = """
+WITH k AS (
+  SELECT product_key, shipping_date, due_date, date_diff('day', order_date, shipping_date) AS lead_days
+  FROM fact_sales
+  WHERE order_date IS NOT NULL AND shipping_date IS NOT NULL AND product_key IS NOT NULL),
+g AS (
+  SELECT product_key, count(*) AS shipped_lines, avg(lead_days)::DOUBLE AS avg_lead_days,
+         CAST(max(lead_days) AS BIGINT) AS max_lead_days,
+         count(*) FILTER (WHERE shipping_date > due_date) AS late_lines,
+         count(*) FILTER (WHERE lead_days < 0) AS shipped_before_order
+  FROM k GROUP BY 1)
+SELECT g.product_key, p.product_name, p.category, shipped_lines, avg_lead_days, max_lead_days, late_lines,
+       late_lines::DOUBLE / shipped_lines AS late_share, shipped_before_order
+FROM g JOIN dim_products p ON g.product_key = p.product_key
+ORDER BY 1
+"""
+
 CATEGORY_MONTHLY_TREND_SQL = """
 SELECT p.category, CAST(date_trunc('month', f.order_date) AS DATE) AS order_month,
        CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
