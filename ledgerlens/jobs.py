@@ -230,6 +230,10 @@ def product_report(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_A
     return publishing.publish(df, "report_products")
 
 
+def customer_report_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.customer_report_monthly(_fact(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------- behaviour
 
 def customer_purchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
