@@ -88,14 +88,36 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
+_DAY_MICROS = 86_400_000_000
+
+
+def _local_micros(c: Column) -> Column:
+    """Microseconds of a ``timestamp_ntz`` since 1970-01-01 00:00, from its own fields (no time zone)."""
+    seconds = F.hour(c) * 3600 + F.minute(c) * 60
+    fraction = (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    return F.unix_date(F.to_date(c)).cast("long") * _DAY_MICROS + seconds.cast("long") * 1_000_000 + fraction
+
+
+def _from_local_micros(n: Column) -> Column:
+    rem = F.pmod(n, F.lit(_DAY_MICROS))
+    day = F.date_from_unix_date(((n - rem) / _DAY_MICROS).cast("int"))
+    second = (rem % 60_000_000).cast("decimal(16,0)") / 1_000_000
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), (rem / 3_600_000_000).cast("int"),
+                                ((rem % 3_600_000_000) / 60_000_000).cast("int"), second.cast("decimal(8,6)"))
+
+
 def _cell(f: T.StructField) -> Column:
-    """(column, text, number) for one value: integers and dates (as day numbers) go in the
-    numeric slot, strings and timestamps in the text slot (timestamps as ISO text)."""
+    """(column, text, number) for one value: integers, dates (as day numbers) and timestamps
+    (as microsecond numbers) go in the numeric slot, strings in the text slot."""
     c = F.col(f.name)
     if isinstance(f.dataType, _INTEGRAL):
         text, num = F.lit(None).cast("string"), c.cast("long")
     elif isinstance(f.dataType, T.DateType):
         text, num = F.lit(None).cast("string"), F.unix_date(c).cast("long")
+    elif isinstance(f.dataType, T.TimestampNTZType):
+        text, num = F.lit(None).cast("string"), _local_micros(c)
+    elif isinstance(f.dataType, T.TimestampType):
+        text, num = F.lit(None).cast("string"), F.unix_micros(c)
     else:
         text, num = _as_text(c, f.dataType), F.lit(None).cast("long")
     return F.struct(F.lit(f.name).alias("column_name"), text.alias("text"), num.alias("num"))
@@ -104,6 +126,10 @@ def _cell(f: T.StructField) -> Column:
 def _render(num: Column, text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         return F.date_format(F.date_from_unix_date(num.cast("int")), "yyyy-MM-dd")
+    if isinstance(dtype, T.TimestampNTZType):
+        return _as_text(_from_local_micros(num), dtype)
+    if isinstance(dtype, T.TimestampType):
+        return _as_text(F.timestamp_micros(num), dtype)
     if isinstance(dtype, _INTEGRAL):
         return num.cast("string")
     return text
@@ -116,8 +142,8 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     steps: first per distinct cell, which partial aggregation collapses inside each task,
     then per column. Distinct values are the non-null groups of the first step, so a
     table's distinct counts cost one shuffle rather than one expanded copy of the table
-    per column. Integers and dates compare as numbers, strings by code point and
-    timestamps as ISO text; only each column's extremes are formatted.
+    per column. Integers, dates and timestamps compare as numbers, strings by code point;
+    only each column's extremes are formatted.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     long_form = df.select(F.explode(F.array(*[_cell(f) for f in df.schema.fields])).alias("c")).select("c.*")

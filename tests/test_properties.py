@@ -79,3 +79,27 @@ def test_upsert_rerun_changes_nothing(spark, tables_dir):
     once = dimensions.upsert_customers(read_dim_customers(spark, tables_dir), updates)
     twice = dimensions.upsert_customers(once, updates)
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+
+
+def test_profile_of_timestamps_matches_a_brute_force_count(spark):
+    from datetime import datetime
+
+    from pyspark.sql import types as T
+
+    from ledgerlens.plans import quality
+
+    # Made-up instants: before 1970, with and without microseconds, repeated and null.
+    values = [datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(1900, 1, 1, 0, 0, 0),
+              datetime(2018, 1, 2, 0, 4, 52), datetime(2018, 1, 2, 0, 4, 52), datetime(2025, 12, 31, 23, 59, 59, 5),
+              datetime(2020, 2, 29, 12, 0, 0, 120000), None]
+    schema = T.StructType([T.StructField("t", T.TimestampNTZType())])
+    df = spark.createDataFrame([(v,) for v in values], schema)
+    row = quality.profile_table(df, "x").collect()[0]
+    known = [v for v in values if v is not None]
+
+    def text(v):
+        base = v.strftime("%Y-%m-%d %H:%M:%S")
+        return base if v.microsecond == 0 else f"{base}.{v.microsecond:06d}"
+
+    assert (row.row_count, row.null_count, row.distinct_count) == (len(values), 1, len(set(known)))
+    assert (row.min_value, row.max_value) == (text(min(known)), text(max(known)))
