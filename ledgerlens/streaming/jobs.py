@@ -20,14 +20,15 @@ from __future__ import annotations
 import hashlib
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions import days_between, month_start
 from ledgerlens.plans.reports import customer_report
 from ledgerlens.session import checkpoint_dir
-from ledgerlens.sources.tables import FACT_SALES, read_dim_customers, table_path
+from ledgerlens.sources.tables import FACT_SALES, read_dim_customers, read_fact_sales, table_path
 
 
 def stream_root(spark: SparkSession, job: str, tables_dir: str) -> str:
@@ -122,40 +123,65 @@ def stream_sales_by_month(spark: SparkSession, tables_dir: str, files_per_batch:
 
 # ---------------------------------------------------------------------------- customer report
 
+# The stored lines and the stored report are split into this many buckets of the report key
+# (the customer's dimension key, null for the unknown group). A micro-batch reads the stored
+# lines and rewrites the report rows of only the buckets its customers fall in.
+REPORT_BUCKETS = 64
+
+
+def _bucket_of(key) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(REPORT_BUCKETS)).cast("int")
+
+
 def stream_customer_report(spark: SparkSession, tables_dir: str, as_of: date,
                            files_per_batch: int | None = None) -> DataFrame:
     """Keep the customer report current by recomputing only the customers whose lines arrived.
 
-    Each micro-batch is appended to a stored copy of the lines (under its batch id), the
-    report rows of the customers it touches are recomputed from all their stored lines,
-    and the new report is the previous one with those rows replaced. Lines of unknown
-    customers form one group, recomputed whenever a batch brings such lines.
+    Each micro-batch is stored (under its batch id, split by report-key bucket), the report
+    rows of the customers it touches are recomputed from their stored lines, and the
+    touched buckets of the report are rewritten as a new version: the bucket's previous
+    rows with those customers' rows replaced. A small manifest records which buckets each
+    batch wrote; the current report is the newest version of every bucket. Lines of
+    unknown customers form one group, recomputed whenever a batch brings such lines.
+    Work per batch therefore grows with the buckets it touches, not with the history.
     """
     root = stream_root(spark, "stream_customer_report", tables_dir)
-    lines_dir, report_dir = f"{root}/lines", f"{root}/report"
+    lines_dir, report_dir, manifest_dir = f"{root}/lines", f"{root}/report", f"{root}/manifest"
     customers = read_dim_customers(spark, tables_dir)
+    known = (customers.select(F.col("customer_key").alias("report_key"))
+             .where(F.col("report_key").isNotNull()).distinct())
+
+    def resolve(lines: DataFrame) -> DataFrame:
+        return lines.join(known, lines["customer_key"] == known["report_key"], "left")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{lines_dir}/batch={batch_id}")
-        stored = session.read.schema(FACT_SALES).parquet(lines_dir)
-        known = customers.select(F.col("customer_key").alias("__known"))
-        touched = (session.read.schema(FACT_SALES).parquet(f"{lines_dir}/batch={batch_id}")
-                   .where(F.col("order_date").isNotNull())
-                   .join(known, F.col("customer_key") == F.col("__known"), "left")
-                   .select(F.col("__known").alias("report_key")).distinct())
-        # Stored lines of touched known customers, plus every unknown-customer line if the
-        # batch touched the unknown group.
-        resolved = stored.join(known, stored["customer_key"] == known["__known"], "left")
-        affected = resolved.join(touched, resolved["__known"].eqNullSafe(touched["report_key"]), "left_semi")
-        fresh = customer_report(affected.drop("__known"), customers, as_of)
-        previous = _previous_report(session, report_dir, batch_id)
+        (resolve(batch).withColumn("bucket", _bucket_of(F.col("report_key"))).drop("report_key")
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{lines_dir}/batch={batch_id}"))
+        arrived = session.read.parquet(f"{lines_dir}/batch={batch_id}").where(F.col("order_date").isNotNull())
+        # At most REPORT_BUCKETS small integers: the partitions this batch has to rewrite.
+        buckets = sorted(r[0] for r in arrived.select("bucket").distinct().collect())
+        if not buckets:
+            return
+        touched = resolve(arrived.select("customer_key")).select("report_key").distinct()
+        stored = session.read.parquet(lines_dir).where(F.col("bucket").isin(buckets)).drop("batch", "bucket")
+        affected = (resolve(stored).join(touched.withColumnRenamed("report_key", "__touched"),
+                                         F.col("report_key").eqNullSafe(F.col("__touched")), "left_semi")
+                    .drop("report_key"))
+        fresh = customer_report(affected, customers, as_of)
+        previous = _bucket_versions(session, manifest_dir, batch_id)
         if previous is None:
             updated = fresh
         else:
-            kept = previous.join(touched, previous["customer_key"].eqNullSafe(touched["report_key"]), "left_anti")
+            rows = (session.read.parquet(report_dir).where(F.col("bucket").isin(buckets))
+                    .join(previous, ["bucket", "batch"], "left_semi").drop("bucket", "batch"))
+            kept = rows.join(touched, rows["customer_key"].eqNullSafe(touched["report_key"]), "left_anti")
             updated = kept.unionByName(fresh)
-        updated.write.mode("overwrite").parquet(f"{report_dir}/batch={batch_id}")
+        (updated.withColumn("bucket", _bucket_of(F.col("customer_key")))
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{report_dir}/batch={batch_id}"))
+        # The manifest is written last: a batch that failed before it leaves no trace readers use.
+        (session.createDataFrame([(b,) for b in buckets], "bucket int")
+         .write.mode("overwrite").parquet(f"{manifest_dir}/batch={batch_id}"))
 
     query = (read_fact_stream(spark, tables_dir, files_per_batch).writeStream
              .foreachBatch(apply)
@@ -164,16 +190,21 @@ def stream_customer_report(spark: SparkSession, tables_dir: str, as_of: date,
              .queryName("stream_customer_report")
              .start())
     _run_to_end(query)
-    return _latest_snapshot(spark, report_dir)
+    versions = _bucket_versions(spark, manifest_dir, None)
+    if versions is None:
+        return customer_report(read_fact_sales(spark, tables_dir).limit(0), customers, as_of)
+    return spark.read.parquet(report_dir).join(versions, ["bucket", "batch"], "left_semi").drop("bucket", "batch")
 
 
-def _previous_report(spark: SparkSession, report_dir: str, batch_id: int) -> DataFrame | None:
-    if batch_id == 0:
+def _bucket_versions(spark: SparkSession, manifest_dir: str, before: int | None) -> DataFrame | None:
+    """(bucket, batch): the newest batch that wrote each bucket, among batches before ``before``."""
+    try:
+        manifest = spark.read.parquet(manifest_dir)
+    except AnalysisException:
         return None
-    snaps = spark.read.parquet(report_dir)
-    older = snaps.where(F.col("batch") < batch_id)
-    newest = older.select(F.max("batch")).scalar()
-    return older.where(F.col("batch") == newest).drop("batch")
+    if before is not None:
+        manifest = manifest.where(F.col("batch") < before)
+    return manifest.groupBy("bucket").agg(F.max("batch").alias("batch"))
 
 
 # ---------------------------------------------------------------------------- hourly load volume
