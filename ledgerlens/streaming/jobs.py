@@ -12,7 +12,9 @@ Exactly-once output comes from two mechanisms:
   readers of the sink folder see only committed files (``fact_sales_ingest``);
 * ``foreachBatch`` writers write each micro-batch to a folder named by its batch id with
   overwrite, so a batch replayed after a failure replaces its own earlier attempt instead
-  of adding to it, and readers take the newest committed snapshot.
+  of adding to it. Jobs whose output is split into parts (months, report-key buckets)
+  rewrite only the parts a batch touches and record them in a manifest written last;
+  readers take the newest version of every part, or the newest snapshot.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions import days_between, month_start
 from ledgerlens.plans.reports import customer_report
+from ledgerlens.plans.trends import sales_trend
 from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources.tables import FACT_SALES, read_dim_customers, read_fact_sales, table_path
 
@@ -93,23 +96,33 @@ def stream_sales_by_month(spark: SparkSession, tables_dir: str, files_per_batch:
     """Keep the monthly trend current: sums and distinct customers per order month.
 
     Each micro-batch is reduced to one row per (month, customer) with its partial sums and
-    stored under its batch id. The monthly table is then rebuilt from those compact
-    partial rows (sums add up; distinct customers are counted over the union of the
-    batches' (month, customer) rows), so late lines for old months update their month.
+    stored under its batch id, split by month. Only the months the batch brings lines for
+    are recomputed, from their stored partial rows (sums add up; distinct customers are
+    counted over the union of the batches' (month, customer) rows), and written as a new
+    version of those months; a manifest of (month, batch) names each month's newest
+    version. Late lines for an old month therefore update just that month.
     """
     root = stream_root(spark, "stream_sales_by_month", tables_dir)
-    partials_dir = f"{root}/partials"
+    partials_dir, monthly_dir, manifest_dir = f"{root}/partials", f"{root}/monthly", f"{root}/manifest"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         partial = (batch.where(F.col("order_date").isNotNull())
-                   .groupBy(month_start("order_date").alias("order_date"), "customer_key")
+                   .groupBy(month_start("order_date").alias("month"), "customer_key")
                    .agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity")))
-        partial.write.mode("overwrite").parquet(f"{partials_dir}/batch={batch_id}")
-        monthly = (batch.sparkSession.read.parquet(partials_dir)
-                   .groupBy("order_date")
+        partial.write.mode("overwrite").partitionBy("month").parquet(f"{partials_dir}/batch={batch_id}")
+        # The months of the calendar this batch has lines for: a few hundred at most.
+        months = [r[0] for r in session.read.parquet(f"{partials_dir}/batch={batch_id}")
+                  .select("month").distinct().collect()]
+        if not months:
+            return
+        monthly = (session.read.parquet(partials_dir).where(F.col("month").isin(months))
+                   .groupBy("month")
                    .agg(F.sum("sales").alias("total_sales"), F.count_distinct("customer_key").alias("total_customers"),
                         F.sum("quantity").alias("total_quantity")))
-        monthly.write.mode("overwrite").parquet(f"{root}/monthly/batch={batch_id}")
+        monthly.write.mode("overwrite").partitionBy("month").parquet(f"{monthly_dir}/batch={batch_id}")
+        (session.createDataFrame([(m,) for m in months], "month date")
+         .write.mode("overwrite").parquet(f"{manifest_dir}/batch={batch_id}"))
 
     query = (read_fact_stream(spark, tables_dir, files_per_batch).writeStream
              .foreachBatch(apply)
@@ -118,7 +131,12 @@ def stream_sales_by_month(spark: SparkSession, tables_dir: str, files_per_batch:
              .queryName("stream_sales_by_month")
              .start())
     _run_to_end(query)
-    return _latest_snapshot(spark, f"{root}/monthly").orderBy("order_date")
+    versions = _versions(spark, manifest_dir, None, "month")
+    columns = [F.col("month").alias("order_date"), "total_sales", "total_customers", "total_quantity"]
+    if versions is None:
+        return sales_trend(read_fact_sales(spark, tables_dir).limit(0), "month")
+    return (spark.read.parquet(monthly_dir).join(versions, ["month", "batch"], "left_semi")
+            .select(*columns).orderBy("order_date"))
 
 
 # ---------------------------------------------------------------------------- customer report
@@ -169,7 +187,7 @@ def stream_customer_report(spark: SparkSession, tables_dir: str, as_of: date,
                                          F.col("report_key").eqNullSafe(F.col("__touched")), "left_semi")
                     .drop("report_key"))
         fresh = customer_report(affected, customers, as_of)
-        previous = _bucket_versions(session, manifest_dir, batch_id)
+        previous = _versions(session, manifest_dir, batch_id)
         if previous is None:
             updated = fresh
         else:
@@ -190,21 +208,21 @@ def stream_customer_report(spark: SparkSession, tables_dir: str, as_of: date,
              .queryName("stream_customer_report")
              .start())
     _run_to_end(query)
-    versions = _bucket_versions(spark, manifest_dir, None)
+    versions = _versions(spark, manifest_dir, None)
     if versions is None:
         return customer_report(read_fact_sales(spark, tables_dir).limit(0), customers, as_of)
     return spark.read.parquet(report_dir).join(versions, ["bucket", "batch"], "left_semi").drop("bucket", "batch")
 
 
-def _bucket_versions(spark: SparkSession, manifest_dir: str, before: int | None) -> DataFrame | None:
-    """(bucket, batch): the newest batch that wrote each bucket, among batches before ``before``."""
+def _versions(spark: SparkSession, manifest_dir: str, before: int | None, part: str = "bucket") -> DataFrame | None:
+    """(part, batch): the newest batch that wrote each part, among batches before ``before``."""
     try:
         manifest = spark.read.parquet(manifest_dir)
     except AnalysisException:
         return None
     if before is not None:
         manifest = manifest.where(F.col("batch") < before)
-    return manifest.groupBy("bucket").agg(F.max("batch").alias("batch"))
+    return manifest.groupBy(part).agg(F.max("batch").alias("batch"))
 
 
 # ---------------------------------------------------------------------------- hourly load volume
