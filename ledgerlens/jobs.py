@@ -154,6 +154,10 @@ def category_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparisons.category_share_by_year(_fact(spark, tables_dir), read_dim_products(spark, tables_dir))
 
 
+def category_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.category_return_rates(_fact(spark, tables_dir), read_dim_products(spark, tables_dir))
+
+
 def country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparisons.country_share(_customer_lines(spark, tables_dir))
 

@@ -101,6 +101,32 @@ def category_share_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
             .orderBy("order_year", F.col("category").asc_nulls_first()))
 
 
+def category_return_rates(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Returned against sold units per category and order year.
+
+    A line with a negative quantity is a return. ``sold_units`` sums the positive
+    quantities, ``returned_units`` the negated negative ones, ``returned_sales`` the
+    amounts of return lines as stored; ``return_rate`` is returned over sold units. Dated
+    lines with a known quantity count. Lines are summed per (year, product) before the
+    product join; unknown products and null categories form the null category.
+    """
+    qty = F.col("quantity")
+    is_return = qty < 0
+    per_product = (sales.where(F.col("order_date").isNotNull() & qty.isNotNull())
+                   .groupBy(year_of("order_date").alias("order_year"), "product_key")
+                   .agg(F.count(F.lit(1)).alias("lines"),
+                        F.count(F.when(is_return, 1)).alias("return_lines"),
+                        F.sum(F.when(qty > 0, qty).otherwise(0)).alias("sold_units"),
+                        F.sum(F.when(is_return, -qty).otherwise(0)).alias("returned_units"),
+                        F.sum(F.when(is_return, F.col("sales_amount"))).alias("returned_sales")))
+    lines = with_products(per_product, products.select("product_key", "category"))
+    grouped = (lines.groupBy("category", "order_year")
+               .agg(*[F.sum(c).cast("long").alias(c)
+                      for c in ("lines", "return_lines", "sold_units", "returned_units", "returned_sales")]))
+    return (grouped.withColumn("return_rate", safe_ratio("returned_units", "sold_units"))
+            .orderBy(F.col("category").asc_nulls_first(), "order_year"))
+
+
 def country_share(lines: DataFrame) -> DataFrame:
     """Each customer country's sales, buying customers and share of all sales.
 
@@ -238,6 +264,18 @@ SELECT order_year, category, total_sales, year_sales,
 FROM t ORDER BY order_year, category NULLS FIRST
 """
 
+CATEGORY_RETURN_RATES_SQL = f"""
+WITH g AS (
+  SELECT p.category, CAST(year(f.order_date) AS BIGINT) AS order_year, count(*) AS lines,
+         count(*) FILTER (WHERE f.quantity < 0) AS return_lines,
+         CAST(sum(CASE WHEN f.quantity > 0 THEN f.quantity ELSE 0 END) AS BIGINT) AS sold_units,
+         CAST(sum(CASE WHEN f.quantity < 0 THEN -f.quantity ELSE 0 END) AS BIGINT) AS returned_units,
+         CAST(sum(f.sales_amount) FILTER (WHERE f.quantity < 0) AS BIGINT) AS returned_sales
+  FROM {_PRODUCT_LINES} WHERE f.order_date IS NOT NULL AND f.quantity IS NOT NULL GROUP BY 1, 2)
+SELECT *, CASE WHEN sold_units <> 0 THEN returned_units::DOUBLE / sold_units END AS return_rate
+FROM g ORDER BY category NULLS FIRST, order_year
+"""
+
 COUNTRY_SHARE_SQL = f"""
 WITH g AS (SELECT c.country, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
                   count(DISTINCT c.customer_key) AS total_customers
