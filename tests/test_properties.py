@@ -103,3 +103,22 @@ def test_profile_of_timestamps_matches_a_brute_force_count(spark):
 
     assert (row.row_count, row.null_count, row.distinct_count) == (len(values), 1, len(set(known)))
     assert (row.min_value, row.max_value) == (text(min(known)), text(max(known)))
+
+
+def test_stored_intermediate_has_the_same_rows_below_the_checkpoint_folder(spark, tables_dir):
+    import contextlib
+    import io
+    from pathlib import Path
+
+    from ledgerlens.operators.materialize import materialize
+    from ledgerlens.session import checkpoint_dir
+
+    lines = read_fact_sales(spark, tables_dir).select("order_number", "product_key").distinct()
+    stored = materialize(lines)
+    assert sorted(stored.collect(), key=repr) == sorted(lines.collect(), key=repr)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        stored.explain()
+    assert "Scan ExistingRDD" in plan.getvalue()
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    assert Path(folder).resolve().is_relative_to(Path(checkpoint_dir(spark).removeprefix("file:")).resolve())
