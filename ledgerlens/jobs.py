@@ -287,6 +287,10 @@ def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.basket_size_distribution(_fact(spark, tables_dir))
 
 
+def order_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.order_value_bands(_fact(spark, tables_dir))
+
+
 def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.product_pairs(_fact(spark, tables_dir), min_orders=5)
 

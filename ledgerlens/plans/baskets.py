@@ -11,10 +11,10 @@ handling splits the join partition of an unusually large order across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import safe_ratio, year_of
+from ledgerlens.functions import cost_band, safe_ratio, year_of
 from ledgerlens.operators.materialize import materialize
 from ledgerlens.operators.ranking import row_total
 
@@ -40,6 +40,22 @@ def basket_size_distribution(sales: DataFrame) -> DataFrame:
             .orderBy("order_year", "line_count"))
 
 
+def order_value_bands(sales: DataFrame, bounds: tuple[int, ...] = (100, 500, 1000, 5000)) -> DataFrame:
+    """Orders and revenue per order-value band and order year, with the band's revenue share.
+
+    Orders are summarised first (one row per order); orders without a date or whose value
+    is unknown are left out. Bands follow the same rule as the unit-cost bands. The year
+    total is a window over the aggregated (year, band) rows.
+    """
+    orders = order_summary(sales).where(F.col("order_date").isNotNull() & F.col("order_value").isNotNull())
+    grouped = (orders.groupBy(year_of("order_date").alias("order_year"),
+                              cost_band("order_value", bounds).alias("value_band"))
+               .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_value").alias("revenue")))
+    year_revenue = F.sum("revenue").over(Window.partitionBy("order_year"))
+    return (grouped.withColumn("revenue_share", safe_ratio("revenue", year_revenue))
+            .orderBy("order_year", "value_band"))
+
+
 def basket_lines(sales: DataFrame) -> DataFrame:
     """Distinct (order_number, product_key) of lines with a known order; product_key may be null.
 
@@ -168,6 +184,22 @@ SELECT CAST(year(order_date) AS BIGINT) AS order_year, line_count, count(*) AS o
 FROM o WHERE order_date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 """
 
+ORDER_VALUE_BANDS_SQL = f"""
+WITH o AS ({ORDER_SUMMARY_SQL}),
+g AS (
+  SELECT CAST(year(order_date) AS BIGINT) AS order_year,
+         CASE WHEN order_value < 100 THEN 'below 100'
+              WHEN order_value BETWEEN 100 AND 500 THEN '100-500'
+              WHEN order_value > 500 AND order_value <= 1000 THEN '500-1000'
+              WHEN order_value > 1000 AND order_value <= 5000 THEN '1000-5000'
+              ELSE 'above 5000' END AS value_band,
+         count(*) AS orders, CAST(sum(order_value) AS BIGINT) AS revenue
+  FROM o WHERE order_date IS NOT NULL AND order_value IS NOT NULL GROUP BY 1, 2)
+SELECT *, CASE WHEN sum(revenue) OVER (PARTITION BY order_year) <> 0
+               THEN revenue::DOUBLE / sum(revenue) OVER (PARTITION BY order_year) END AS revenue_share
+FROM g ORDER BY 1, 2
+"""
+
 _BASKETS_SQL = """
 b AS (SELECT DISTINCT order_number, product_key FROM fact_sales
       WHERE order_number IS NOT NULL AND product_key IS NOT NULL),

@@ -26,7 +26,7 @@ BATCH_QUERIES = [
     "orphan_key_report", "price_consistency", "product_margin", "customer_dim_history", "customer_dim_upsert",
     "approx_customers_by_month", "approx_order_value_quantiles", "approx_top_products",
     "category_share_by_year", "order_fulfilment_by_product", "customer_report_monthly",
-    "category_return_rates",
+    "category_return_rates", "order_value_bands",
 ]
 
 
