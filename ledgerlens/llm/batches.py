@@ -76,10 +76,15 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def hash_words(values: list[str], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of several texts, one text after the other, and each text's word count.
+def hash_words(values: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of several texts, one text after the other, and each text's word count."""
+    return hash_and_sort_words(values)[:2]
 
-    Words are runs without ASCII white space; with ``lower``, A-Z count as lower case. A word's
+
+def hash_and_sort_words(values: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``hash_words``, and the sort of each word, 0 to 31: by its last byte and whether all are ASCII.
+
+    Words are runs without ASCII white space; A-Z count as lower case. A word's
     hash is a polynomial in its bytes, taken from running sums over the whole slice.
     """
     encoded = [value.encode() for value in values]
@@ -89,7 +94,10 @@ def hash_words(values: list[str], lower: bool = True) -> tuple[np.ndarray, np.nd
     edges = np.diff(inside)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((_FOLD[raw] if lower else raw).astype(np.uint64) * powers(_BASE, len(raw)), out=sums[1:])
+    np.cumsum(_FOLD[raw].astype(np.uint64) * powers(_BASE, len(raw)), out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * powers(_UNBASE, len(raw))[starts] if len(starts) else np.zeros(0, np.uint64)
     borders = np.cumsum([0, *(len(value) + 1 for value in encoded)])
-    return mixed(hashes + (ends - starts).astype(np.uint64)), np.diff(np.searchsorted(starts, borders))
+    wide = np.zeros(len(raw) + 1, np.int64)
+    np.cumsum(raw > 127, out=wide[1:])
+    sorts = (_FOLD[raw[ends - 1]] & 15) + 16 * (wide[ends] > wide[starts])
+    return mixed(hashes + (ends - starts).astype(np.uint64)), np.diff(np.searchsorted(starts, borders)), sorts.astype(np.uint64)

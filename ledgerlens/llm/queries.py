@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, line_dedup, ngram_join, quality_rules, sentencepiece_codec, substring_dedup, token_files, toxicity, trusted_text
+from ledgerlens.llm import decontamination, line_dedup, ngram_join, quality_rules, recurrent_lm, sentencepiece_codec, substring_dedup, token_files, toxicity, trusted_text
 from ledgerlens.llm.storage import new_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -91,3 +91,8 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return own.join(found, "text_hash", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0).cast("bigint")).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0).cast("bigint")).alias("n_spans"), F.coalesce("rest", "whole").alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents scored by a recurrent language model that learns from six sevenths of them."""
+    return recurrent_lm.score_documents(_table(spark, tables_dir, "documents"))
