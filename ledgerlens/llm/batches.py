@@ -22,6 +22,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
 
     A text is never cut: a longer one gets a part of its own.
     """
+    pa.default_memory_pool().release_unused()  # a worker may have served other steps before
     for batch in batches:
         if not batch.num_rows:
             continue

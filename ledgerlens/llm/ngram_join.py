@@ -221,7 +221,8 @@ def _links(source: DataFrame, candidates: DataFrame, size: int, percent: int) ->
     parts = candidates.groupBy("block").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     placed = candidates.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
     sets = only(source, "text").mapInArrow(sets_of, "node bigint, grams binary")
-    sets = stored(sets.join(placed, "node").dropDuplicates(["node"]), "candidate-sets")
+    # candidates grow with the corpus, so they are never sent to every task, however few they are
+    sets = stored(sets.join(placed.hint("merge"), "node").dropDuplicates(["node"]), "candidate-sets")
     cells = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         "block", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "part", "node", "grams")
 

@@ -235,9 +235,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(n_ids, np.int64)
-        for batch in batches:
-            for value in batch.column("ids"):
-                total += np.bincount(np.frombuffer(value.as_buffer(), small), minlength=n_ids)
+        for batch in slices(batches, "ids"):
+            total += np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), small), minlength=n_ids)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], ["id", "n"])
 
