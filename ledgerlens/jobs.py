@@ -12,11 +12,13 @@ so results are repeatable; pass another date for a different reporting day.
 from __future__ import annotations
 
 from datetime import date
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import with_customers, with_products
+from ledgerlens.operators.materialize import materialize
 from ledgerlens.plans import (
     approx,
     baskets,
@@ -33,6 +35,7 @@ from ledgerlens.plans import (
 from ledgerlens.sources import publish as publishing
 from ledgerlens.streaming import jobs as streaming
 from ledgerlens.sources.tables import (
+    check_stored_columns,
     read_customer_updates,
     read_dim_customers,
     read_dim_products,
@@ -224,12 +227,16 @@ def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_report(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Publish the customer report as table and view ``report_customers``."""
+    check_stored_columns(spark, tables_dir, "fact_sales", reports.CUSTOMER_REPORT_FACT_COLUMNS)
+    check_stored_columns(spark, tables_dir, "dim_customers", reports.CUSTOMER_REPORT_DIM_COLUMNS)
     df = reports.customer_report(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir), as_of)
     return publishing.publish(df, "report_customers")
 
 
 def product_report(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Publish the product report as table and view ``report_products``."""
+    check_stored_columns(spark, tables_dir, "fact_sales", reports.PRODUCT_REPORT_FACT_COLUMNS)
+    check_stored_columns(spark, tables_dir, "dim_products", reports.PRODUCT_REPORT_DIM_COLUMNS)
     df = reports.product_report(_fact(spark, tables_dir), read_dim_products(spark, tables_dir), as_of)
     return publishing.publish(df, "report_products")
 
@@ -311,24 +318,15 @@ def fact_sales_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_sales_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store passing lines as the clean table and failing ones, with reason, as quarantine.
+    """Publish passing lines as ``fact_sales_clean`` and failing ones, with reason, as ``fact_sales_quarantine``.
 
-    The validated lines are written once, partitioned into ``status=clean`` and
-    ``status=quarantine`` folders; views ``fact_sales_clean`` and ``fact_sales_quarantine``
-    read one folder each (partition pruning), so the validation joins run a single time.
-    Returns the quarantined lines.
+    The lines are validated once and stored; both tables are taken from the stored rows. Returns
+    the quarantined lines.
     """
-    checked = quality.validate_lines(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir),
-                                     read_dim_products(spark, tables_dir))
-    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    path = publishing.write_table(checked.withColumn("status", status), "fact_sales_validated",
-                                  partition_by=["status"])
-    stored = spark.read.parquet(path)
-    clean = stored.where(F.col("status") == "clean").drop("status", "reason")
-    bad = stored.where(F.col("status") == "quarantine").drop("status")
-    clean.createOrReplaceTempView("fact_sales_clean")
-    bad.createOrReplaceTempView("fact_sales_quarantine")
-    return bad
+    checked = materialize(quality.validate_lines(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir),
+                                                 read_dim_products(spark, tables_dir)))
+    publishing.publish(checked.where(F.col("reason").isNull()).drop("reason"), "fact_sales_clean")
+    return publishing.publish(checked.where(F.col("reason").isNotNull()), "fact_sales_quarantine")
 
 
 def orphan_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,10 +350,17 @@ def product_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------- dimension upkeep
 
 def customer_dim_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the change feed into the customer dimension and store it as ``dim_customers_merged``."""
-    merged = dimensions.upsert_customers(read_dim_customers(spark, tables_dir),
-                                         read_customer_updates(spark, tables_dir))
-    return publishing.publish(merged, "dim_customers_merged")
+    """Merge the change feed into the stored customer dimension, which starts as ``dim_customers``.
+
+    Each tables folder has a stored dimension of its own, so feeds delivered there one after
+    another add up. View ``dim_customers_merged`` shows the result.
+    """
+    name = f"dim_customers_merged_{crc32(tables_dir.rstrip('/').encode()):08x}"
+    stored = publishing.is_published(spark, name)
+    current = publishing.published(spark, name) if stored else read_dim_customers(spark, tables_dir)
+    merged = publishing.publish(dimensions.upsert_customers(current, read_customer_updates(spark, tables_dir)), name, view=False)
+    merged.createOrReplaceTempView("dim_customers_merged")
+    return merged
 
 
 def customer_dim_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ A window with no ``partitionBy`` sorts every row in a single task. That is fine
 hundred months or categories, but not for ranking all customers of a large business, so
 ``rank_with_running_sum`` ranks and accumulates over the whole table in parallel:
 
-1. range-partition rows on the sort order (Spark samples the keys for the bounds) and
-   sort within each partition;
+1. range-partition rows on the sort order and store them with their partition id. Spark
+   samples the keys for the bounds, so a second partitioning could draw others; the ranks
+   and the offsets below must come from the same one;
 2. number rows and accumulate the value inside each partition;
 3. total each partition (one row per partition, a bounded side) and turn those totals
    into offsets with a window over the partition ids;
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.materialize import materialize
+
 _PID = "__pid"
 
 
@@ -33,7 +36,7 @@ def rank_with_running_sum(df: DataFrame, order: Sequence[Column], value: str | N
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     amount = F.coalesce(F.col(value), F.lit(0)) if value else F.lit(0)
-    parted = df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id())
+    parted = materialize(df.repartitionByRange(n, *order).withColumn(_PID, F.spark_partition_id()))
     in_part = Window.partitionBy(_PID).orderBy(*order)
     local = (parted
              .withColumn("__local_rank", F.row_number().over(in_part))

@@ -26,6 +26,7 @@ from ledgerlens.functions import (
     month_boundaries,
     safe_ratio,
 )
+from ledgerlens.operators.materialize import materialize
 from ledgerlens.operators.ranking import grand_total, ntile_of_rank, rank_with_running_sum, row_total, top_k_per_group
 
 # ---------------------------------------------------------------------------- products
@@ -177,6 +178,7 @@ def rfm_scores(sales: DataFrame, as_of: date, tiles: int = 5) -> DataFrame:
                .agg(days_between(F.max("order_date"), F.lit(as_of)).alias("recency_days"),
                     F.count_distinct("order_number").alias("frequency"),
                     F.sum(F.coalesce("sales_amount", F.lit(0))).cast("long").alias("monetary")))
+    per_key = materialize(per_key)  # read by three rankings and their joins
     n = row_total(per_key)
 
     def scored(order: list[Column], name: str) -> DataFrame:
@@ -223,6 +225,7 @@ def segment_migration(sales: DataFrame, min_months: int = 12, vip_spend: int = 5
     yearly = (dated.groupBy("customer_key", F.year("order_date").alias("year"))
               .agg(F.min("order_date").alias("first_in_year"), F.max("order_date").alias("last_in_year"),
                    F.sum("sales_amount").alias("year_sales")))
+    yearly = materialize(yearly)  # also tells which years there are
     w = Window.partitionBy("customer_key").orderBy("year")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cumulative = yearly.select(
@@ -233,12 +236,12 @@ def segment_migration(sales: DataFrame, min_months: int = 12, vip_spend: int = 5
         F.lead("year").over(w).alias("next_year"))
     seg = customer_segment(month_boundaries("first_order", "last_order"), "spend", min_months=min_months,
                            vip_spend=vip_spend, labels=SEGMENT_LABELS, unknown_spend_is_regular=True)
-    last_year = dated.select(F.max(F.year("order_date"))).scalar()
+    last_year = yearly.select(F.max("year")).scalar()
     held = cumulative.select(
         "customer_key", seg.alias("segment"),
         F.explode(F.sequence(F.col("year"), F.coalesce(F.col("next_year") - 1, last_year))).alias("year"))
     prev = held.select("customer_key", (F.col("year") + 1).alias("year"), F.col("segment").alias("from_segment"))
-    years = dated.select(F.year("order_date").alias("year")).distinct()
+    years = yearly.select("year").distinct()
     prev_years = years.select((F.col("year") + 1).alias("year"))
     pairs = (held.join(prev, ["customer_key", "year"], "inner")
              .join(years, "year", "left_semi").join(prev_years, "year", "left_semi"))

@@ -117,6 +117,11 @@ def require_columns(df: DataFrame, required: dict[str, T.DataType], what: str) -
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+def check_stored_columns(spark: SparkSession, tables_dir: str, name: str, required: dict[str, T.DataType]) -> None:
+    """Check the columns a table's files really have; reading with the declared schema fills in missing ones."""
+    require_columns(spark.read.parquet(table_path(tables_dir, name)), required, name)
+
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 

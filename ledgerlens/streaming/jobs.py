@@ -12,9 +12,7 @@ Exactly-once output comes from two mechanisms:
   readers of the sink folder see only committed files (``fact_sales_ingest``);
 * ``foreachBatch`` writers write each micro-batch to a folder named by its batch id with
   overwrite, so a batch replayed after a failure replaces its own earlier attempt instead
-  of adding to it. Jobs whose output is split into parts (months, report-key buckets)
-  rewrite only the parts a batch touches and record them in a manifest written last;
-  readers take the newest version of every part, or the newest snapshot.
+  of adding to it.
 """
 
 from __future__ import annotations
@@ -22,15 +20,14 @@ from __future__ import annotations
 import hashlib
 from datetime import date
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions import days_between, month_start
 from ledgerlens.plans.reports import customer_report
-from ledgerlens.plans.trends import sales_trend
 from ledgerlens.session import checkpoint_dir
+from ledgerlens.sources.publish import read_if_stored
 from ledgerlens.sources.tables import FACT_SALES, read_dim_customers, read_fact_sales, table_path
 
 
@@ -90,139 +87,84 @@ def ingest_fact_sales(spark: SparkSession, tables_dir: str, files_per_batch: int
     return stored.select(*[f.name for f in FACT_SALES.fields], "order_month")
 
 
-# ---------------------------------------------------------------------------- monthly trend
+# ---------------------------------------------------------------------------- running sums
 
-def stream_sales_by_month(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Keep the monthly trend current: sums and distinct customers per order month.
+# After so many batches, what they stored is folded into one table.
+FOLD_EVERY = 16
+SUMS = "sales_amount bigint, quantity bigint"
+
+
+def _keep_sums(batch: DataFrame, batch_id: int, root: str, keys: str) -> None:
+    """Add a batch's sums per ``keys`` (a schema) to those stored below ``root``.
 
-    Each micro-batch is reduced to one row per (month, customer) with its partial sums and
-    stored under its batch id, split by month. Only the months the batch brings lines for
-    are recomputed, from their stored partial rows (sums add up; distinct customers are
-    counted over the union of the batches' (month, customer) rows), and written as a new
-    version of those months; a manifest of (month, batch) names each month's newest
-    version. Late lines for an old month therefore update just that month.
+    A batch that is replayed replaces its own earlier attempt. Every ``FOLD_EVERY`` batches all
+    rows so far are summed into one table, so reading doesn't slow down with the number of batches.
     """
-    root = stream_root(spark, "stream_sales_by_month", tables_dir)
-    partials_dir, monthly_dir, manifest_dir = f"{root}/partials", f"{root}/monthly", f"{root}/manifest"
+    _summed(batch, keys).write.mode("overwrite").parquet(f"{root}/batches/batch={batch_id}")
+    if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+        before = _stored_sums(batch.sparkSession, root, keys, batch_id)
+        _summed(before, keys).write.mode("overwrite").parquet(f"{root}/folds/upto={batch_id}")
+
+
+def _summed(rows: DataFrame, keys: str) -> DataFrame:
+    names = [field.split()[0] for field in keys.split(", ")]
+    return rows.groupBy(*names).agg(F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        partial = (batch.where(F.col("order_date").isNotNull())
-                   .groupBy(month_start("order_date").alias("month"), "customer_key")
-                   .agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity")))
-        partial.write.mode("overwrite").partitionBy("month").parquet(f"{partials_dir}/batch={batch_id}")
-        # The months of the calendar this batch has lines for: a few hundred at most.
-        months = [r[0] for r in session.read.parquet(f"{partials_dir}/batch={batch_id}")
-                  .select("month").distinct().collect()]
-        if not months:
-            return
-        monthly = (session.read.parquet(partials_dir).where(F.col("month").isin(months))
-                   .groupBy("month")
-                   .agg(F.sum("sales").alias("total_sales"), F.count_distinct("customer_key").alias("total_customers"),
-                        F.sum("quantity").alias("total_quantity")))
-        monthly.write.mode("overwrite").partitionBy("month").parquet(f"{monthly_dir}/batch={batch_id}")
-        (session.createDataFrame([(m,) for m in months], "month date")
-         .write.mode("overwrite").parquet(f"{manifest_dir}/batch={batch_id}"))
 
+def _stored_sums(spark: SparkSession, root: str, keys: str, before: int | None = None) -> DataFrame:
+    """Sums of all batches, or of the fold before batch ``before`` and what followed it."""
+    folds = read_if_stored(spark, f"{root}/folds", f"{keys}, {SUMS}, upto bigint")
+    batches = read_if_stored(spark, f"{root}/batches", f"{keys}, {SUMS}, batch bigint")
+    if before is not None:
+        folds = folds.where(F.col("upto") < before)
+    last = folds.agg(F.max("upto")).first()[0]
+    if last is None:
+        return batches.drop("batch")
+    return folds.where(F.col("upto") == last).drop("upto").unionByName(batches.where(F.col("batch") > last).drop("batch"))
+
+
+def _sum_stream(spark: SparkSession, tables_dir: str, job: str, keys: str, prepare, files_per_batch: int | None) -> DataFrame:
+    """Bring the stored sums of ``job`` up to date with the delivered files, and return them."""
+    root = stream_root(spark, job, tables_dir)
     query = (read_fact_stream(spark, tables_dir, files_per_batch).writeStream
-             .foreachBatch(apply)
+             .foreachBatch(lambda batch, batch_id: _keep_sums(prepare(batch), batch_id, root, keys))
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True)
-             .queryName("stream_sales_by_month")
+             .queryName(job)
              .start())
     _run_to_end(query)
-    versions = _versions(spark, manifest_dir, None, "month")
-    columns = [F.col("month").alias("order_date"), "total_sales", "total_customers", "total_quantity"]
-    if versions is None:
-        return sales_trend(read_fact_sales(spark, tables_dir).limit(0), "month")
-    return (spark.read.parquet(monthly_dir).join(versions, ["month", "batch"], "left_semi")
-            .select(*columns).orderBy("order_date"))
+    return _stored_sums(spark, root, keys)
 
 
-# ---------------------------------------------------------------------------- customer report
-
-# The stored lines and the stored report are split into this many buckets of the report key
-# (the customer's dimension key, null for the unknown group). A micro-batch reads the stored
-# lines and rewrites the report rows of only the buckets its customers fall in.
-REPORT_BUCKETS = 64
-
+def stream_sales_by_month(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Keep the monthly trend current: sums and distinct customers per order month.
 
-def _bucket_of(key) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(REPORT_BUCKETS)).cast("int")
+    A batch is reduced to one row per month and customer. Sums add up over batches, and a customer
+    whose lines came in several of them still counts once per month.
+    """
+    sums = _sum_stream(
+        spark, tables_dir, "stream_sales_by_month", "month date, customer_key bigint",
+        lambda lines: lines.where(F.col("order_date").isNotNull()).withColumn("month", month_start("order_date")), files_per_batch)
+    return (sums.groupBy(F.col("month").alias("order_date"))
+            .agg(F.sum("sales_amount").alias("total_sales"), F.count_distinct("customer_key").alias("total_customers"),
+                 F.sum("quantity").alias("total_quantity"))
+            .orderBy("order_date"))
 
 
 def stream_customer_report(spark: SparkSession, tables_dir: str, as_of: date,
                            files_per_batch: int | None = None) -> DataFrame:
-    """Keep the customer report current by recomputing only the customers whose lines arrived.
-
-    Each micro-batch is stored (under its batch id, split by report-key bucket), the report
-    rows of the customers it touches are recomputed from their stored lines, and the
-    touched buckets of the report are rewritten as a new version: the bucket's previous
-    rows with those customers' rows replaced. A small manifest records which buckets each
-    batch wrote; the current report is the newest version of every bucket. Lines of
-    unknown customers form one group, recomputed whenever a batch brings such lines.
-    Work per batch therefore grows with the buckets it touches, not with the history.
-    """
-    root = stream_root(spark, "stream_customer_report", tables_dir)
-    lines_dir, report_dir, manifest_dir = f"{root}/lines", f"{root}/report", f"{root}/manifest"
-    customers = read_dim_customers(spark, tables_dir)
-    known = (customers.select(F.col("customer_key").alias("report_key"))
-             .where(F.col("report_key").isNotNull()).distinct())
-
-    def resolve(lines: DataFrame) -> DataFrame:
-        return lines.join(known, lines["customer_key"] == known["report_key"], "left")
+    """Keep what the customer report needs current, and return the report as of ``as_of``.
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        (resolve(batch).withColumn("bucket", _bucket_of(F.col("report_key"))).drop("report_key")
-         .write.mode("overwrite").partitionBy("bucket").parquet(f"{lines_dir}/batch={batch_id}"))
-        arrived = session.read.parquet(f"{lines_dir}/batch={batch_id}").where(F.col("order_date").isNotNull())
-        # At most REPORT_BUCKETS small integers: the partitions this batch has to rewrite.
-        buckets = sorted(r[0] for r in arrived.select("bucket").distinct().collect())
-        if not buckets:
-            return
-        touched = resolve(arrived.select("customer_key")).select("report_key").distinct()
-        stored = session.read.parquet(lines_dir).where(F.col("bucket").isin(buckets)).drop("batch", "bucket")
-        affected = (resolve(stored).join(touched.withColumnRenamed("report_key", "__touched"),
-                                         F.col("report_key").eqNullSafe(F.col("__touched")), "left_semi")
-                    .drop("report_key"))
-        fresh = customer_report(affected, customers, as_of)
-        previous = _versions(session, manifest_dir, batch_id)
-        if previous is None:
-            updated = fresh
-        else:
-            rows = (session.read.parquet(report_dir).where(F.col("bucket").isin(buckets))
-                    .join(previous, ["bucket", "batch"], "left_semi").drop("bucket", "batch"))
-            kept = rows.join(touched, rows["customer_key"].eqNullSafe(touched["report_key"]), "left_anti")
-            updated = kept.unionByName(fresh)
-        (updated.withColumn("bucket", _bucket_of(F.col("customer_key")))
-         .write.mode("overwrite").partitionBy("bucket").parquet(f"{report_dir}/batch={batch_id}"))
-        # The manifest is written last: a batch that failed before it leaves no trace readers use.
-        (session.createDataFrame([(b,) for b in buckets], "bucket int")
-         .write.mode("overwrite").parquet(f"{manifest_dir}/batch={batch_id}"))
-
-    query = (read_fact_stream(spark, tables_dir, files_per_batch).writeStream
-             .foreachBatch(apply)
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True)
-             .queryName("stream_customer_report")
-             .start())
-    _run_to_end(query)
-    versions = _versions(spark, manifest_dir, None)
-    if versions is None:
-        return customer_report(read_fact_sales(spark, tables_dir).limit(0), customers, as_of)
-    return spark.read.parquet(report_dir).join(versions, ["bucket", "batch"], "left_semi").drop("bucket", "batch")
-
-
-def _versions(spark: SparkSession, manifest_dir: str, before: int | None, part: str = "bucket") -> DataFrame | None:
-    """(part, batch): the newest batch that wrote each part, among batches before ``before``."""
-    try:
-        manifest = spark.read.parquet(manifest_dir)
-    except AnalysisException:
-        return None
-    if before is not None:
-        manifest = manifest.where(F.col("batch") < before)
-    return manifest.groupBy(part).agg(F.max("batch").alias("batch"))
+    A batch is reduced to one row per customer, order, product and day, stored under the key the
+    lines carry, without reading what is already stored. Ages, recency and the match
+    with the dimension are worked out on reading. So the report follows changed customer data, and
+    lines that came before their customer find them later.
+    """
+    sums = _sum_stream(
+        spark, tables_dir, "stream_customer_report",
+        "customer_key bigint, order_number string, product_key bigint, order_date date",
+        lambda lines: lines.where(F.col("order_date").isNotNull()), files_per_batch)
+    return customer_report(sums, read_dim_customers(spark, tables_dir), as_of)
 
 
 # ---------------------------------------------------------------------------- hourly load volume

@@ -7,14 +7,18 @@ run after each round (a restart from its checkpoint) and once more with nothing
 from __future__ import annotations
 
 import shutil
+import uuid
+from datetime import date
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlens.plans import reports, trends
+from ledgerlens.sources.tables import read_dim_customers, read_fact_sales
 from ledgerlens.streaming import jobs as streaming
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, normalise
 
 PARTS = 4
 
@@ -69,7 +73,45 @@ def test_customer_report_equals_batch(spark, delivery):
 
     folder, _, _ = delivery
     out = _rounds(lambda d: streaming.stream_customer_report(spark, d, DEFAULT_AS_OF, files_per_batch=1), delivery)
-    assert_matches_sql(out, reports.CUSTOMER_REPORT_SQL, folder)
+    assert normalise(out.collect()) == normalise(_batch_report(spark, folder, DEFAULT_AS_OF).collect())
+
+
+def _batch_report(spark, folder, as_of):
+    return reports.customer_report(read_fact_sales(spark, folder), read_dim_customers(spark, folder), as_of)
+
+
+def test_customer_report_follows_the_day_and_the_dimension(spark, delivery, tmp_path, monkeypatch):
+    monkeypatch.setattr(streaming, "FOLD_EVERY", 2)
+    folder, _, deliver = delivery
+    source = folder
+    deliver(range(1, PARTS + 1))
+    shutil.copytree(folder, tmp_path / "t")
+    tables = str(tmp_path / "t")
+    customers = pq.read_table(f"{source}/dim_customers.parquet")
+    pq.write_table(customers.slice(0, len(customers) // 2), f"{tables}/dim_customers.parquet")
+    streaming.stream_customer_report(spark, tables, date(2026, 1, 1), files_per_batch=1)
+    changed = customers.set_column(customers.column_names.index("last_name"), "last_name", customers["first_name"])
+    pq.write_table(changed, f"{tables}/dim_customers.parquet")
+    out = streaming.stream_customer_report(spark, tables, date(2030, 5, 1), files_per_batch=1)
+    assert normalise(out.collect()) == normalise(_batch_report(spark, tables, date(2030, 5, 1)).collect())
+
+
+def test_monthly_trend_passes_batches_without_dates(spark, data_root, tmp_path):
+    fact = tmp_path / "fact_sales.parquet"
+    fact.mkdir()
+    lines = read_fact_sales(spark, f"{data_root}/odd")
+    parts = {"dated": lines.where("order_date is not null"), "undated": lines.where("order_date is null"), "empty": lines.limit(0)}
+    for name in ("undated", "empty", "dated", "undated", "empty"):
+        for i, file in enumerate(Path(_written(parts[name], tmp_path)).glob("*.parquet")):
+            shutil.copy(file, fact / f"{name}-{len(list(fact.iterdir()))}-{i}.parquet")
+        out = streaming.stream_sales_by_month(spark, str(tmp_path))
+    assert normalise(out.collect()) == normalise(trends.sales_trend(lines, "month").collect())
+
+
+def _written(frame, folder):
+    path = f"{folder}/staged-{uuid.uuid4().hex}"
+    frame.coalesce(1).write.parquet(path)
+    return path
 
 
 def test_hourly_volume_equals_batch(spark, delivery):
