@@ -26,6 +26,7 @@ from ledgerlens.plans import (
     customers,
     dimensions,
     models,
+    order_system,
     quality,
     refresh,
     reports,
@@ -41,6 +42,7 @@ from ledgerlens.sources.tables import (
     read_dim_products,
     read_fact_sales,
     read_table,
+    table_path,
 )
 
 # The reporting day used when none is given: the first day after the tables' order history.
@@ -101,6 +103,10 @@ def order_fulfilment_by_product(spark: SparkSession, tables_dir: str) -> DataFra
     return trends.order_fulfilment_by_product(_fact(spark, tables_dir), read_dim_products(spark, tables_dir))
 
 
+def reported_sales_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.reported_sales_revisions(_fact(spark, tables_dir))
+
+
 def approx_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.approx_customers_by_month(_fact(spark, tables_dir))
 
@@ -119,10 +125,6 @@ def _product_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_products(_fact(spark, tables_dir), read_dim_products(spark, tables_dir))
 
 
-def _customer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_customers(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir))
-
-
 # ---------------------------------------------------------------------------- comparisons
 
 def product_yearly_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +132,8 @@ def product_yearly_performance(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def customer_yearly_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return comparisons.yearly_performance(_customer_lines(spark, tables_dir), by="customer_key", measure="sales")
+    yearly = comparisons.sums_per_customer(_fact(spark, tables_dir), F.trunc("order_date", "year").alias("order_date"))
+    return comparisons.yearly_performance(with_customers(yearly, read_dim_customers(spark, tables_dir)), by="customer_key", measure="sales")
 
 
 def product_order_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +165,13 @@ def category_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return comparisons.country_share(_customer_lines(spark, tables_dir))
+    spend = comparisons.sums_per_customer(_fact(spark, tables_dir))
+    return comparisons.country_share(with_customers(spend, read_dim_customers(spark, tables_dir)))
+
+
+def dashboard_sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.sales_cube(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir),
+                                  read_dim_products(spark, tables_dir))
 
 
 def category_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,6 +254,30 @@ def customer_report_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.customer_report_monthly(_fact(spark, tables_dir))
 
 
+def customer_report_changes(spark: SparkSession, tables_dir: str, previous_as_of: date = date(2025, 12, 1),
+                            as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Publish the customer report as of two days and return the customers whose segment changed.
+
+    Each report has only the lines loaded before its day and is published under it, as
+    ``report_customers_<yyyymmdd>``; publishing a day again leaves other days as they are.
+    """
+    days = []
+    for day in (previous_as_of, as_of):
+        loaded = _fact(spark, tables_dir).where(F.col("loaded_at") < F.lit(day).cast("timestamp_ntz"))
+        report = reports.customer_report(loaded, read_dim_customers(spark, tables_dir), day)
+        days.append(publishing.publish(report, f"report_customers_{day:%Y%m%d}"))
+    return reports.segment_changes(*days)
+
+
+def order_system_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the order system's tables, publish lines and customers, and the customer report made from them."""
+    source = lambda name: spark.read.parquet(table_path(tables_dir, name))
+    lines = publishing.publish(order_system.sales_lines(source("lineitem"), source("orders")), "order_system_sales")
+    buyers = source("customer").select(F.col("c_custkey").alias("customer_key"), F.col("c_name").alias("customer_name"))
+    buyers = publishing.publish(buyers, "order_system_customers")
+    return publishing.publish(order_system.customer_report(lines, buyers), "order_system_report")
+
+
 # ---------------------------------------------------------------------------- behaviour
 
 def customer_purchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,6 +296,10 @@ def new_vs_returning_customers(spark: SparkSession, tables_dir: str) -> DataFram
     return customers.new_vs_returning(_fact(spark, tables_dir))
 
 
+def revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.revenue_bridge(_fact(spark, tables_dir))
+
+
 def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.repeat_purchase_rate(_fact(spark, tables_dir))
 
@@ -368,6 +405,16 @@ def customer_dim_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        read_customer_updates(spark, tables_dir))
 
 
+def sales_with_customer_at_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    history = dimensions.customer_history(read_dim_customers(spark, tables_dir), read_customer_updates(spark, tables_dir))
+    return dimensions.with_customer_at_order(_fact(spark, tables_dir), history)
+
+
+def product_catalogue_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the cleaned product dimension as table ``dim_products_clean``; analyses take it like the stored one."""
+    return publishing.publish(dimensions.clean_catalogue(read_dim_products(spark, tables_dir)), "dim_products_clean")
+
+
 # ---------------------------------------------------------------------------- estimates
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -417,6 +464,12 @@ def customer_value_model(spark: SparkSession, tables_dir: str, as_of: date = DEF
     return models.customer_value(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir), as_of)
 
 
+def customer_lifetime_value(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Expected spend per customer; table ``customer_lifetime_value_check`` tells how the year before was met."""
+    publishing.publish(models.check_lifetime_value(_fact(spark, tables_dir), as_of), "customer_lifetime_value_check")
+    return models.lifetime_value(_fact(spark, tables_dir), as_of)
+
+
 def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     monthly = models.monthly_category_sales(_fact(spark, tables_dir), read_dim_products(spark, tables_dir))
     return models.seasonal_forecast(monthly, horizon=12)

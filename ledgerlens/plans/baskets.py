@@ -66,16 +66,6 @@ def basket_lines(sales: DataFrame) -> DataFrame:
             .select("order_number", "product_key").distinct())
 
 
-def baskets(sales: DataFrame) -> DataFrame:
-    """Distinct (order_number, product_key) pairs of lines where both are known."""
-    return basket_lines(sales).where(F.col("product_key").isNotNull())
-
-
-def basket_count(sales: DataFrame):
-    """Number of baskets (distinct known order numbers) as a scalar column."""
-    return row_total(sales.where(F.col("order_number").isNotNull()).select("order_number").distinct())
-
-
 class _Baskets:
     """The baskets of a fact table, stored once, with the products of at least ``min_orders``.
 
@@ -130,12 +120,14 @@ def frequent_product_sets(sales: DataFrame, min_orders: int = 20) -> DataFrame:
     b = _Baskets(sales, min_orders)
     # The frequent pairs are read twice (output and triple candidates), so they are stored.
     pairs = materialize(b.frequent_pairs(min_orders))
-    # Triples (a, b, c) with a < b < c: extend each basket's frequent pair (a, b) by a later
-    # frequent product c of the same basket. A triple in min_orders baskets has all its
-    # pairs frequent, so the count threshold alone makes the result exact.
-    in_basket = b.pairs_in_baskets().join(pairs.select("a", "b"), ["a", "b"], "left_semi")
-    extend = b.pruned.select("order_number", F.col("product_key").alias("c"))
-    triples = (in_basket.join(extend, "order_number").where(F.col("c") > F.col("b"))
+    # Triples (a, b, c) with a < b < c: a triple in min_orders baskets has all its pairs
+    # frequent, so only baskets' frequent pairs (a, b) and (a, c) are combined, and only
+    # where (b, c) is frequent too.
+    in_basket = materialize(b.pairs_in_baskets().join(pairs.select("a", "b"), ["a", "b"], "left_semi"))
+    third = in_basket.withColumnRenamed("b", "c")
+    closing = pairs.select(F.col("a").alias("b"), F.col("b").alias("c"))
+    triples = (in_basket.join(third, ["order_number", "a"]).where(F.col("c") > F.col("b"))
+               .join(closing, ["b", "c"], "left_semi")
                .groupBy("a", "b", "c").agg(F.count(F.lit(1)).alias("orders"))
                .where(F.col("orders") >= min_orders))
     sets = (b.singles.select(F.array("product_key").alias("items"), "orders")

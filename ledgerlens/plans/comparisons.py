@@ -127,6 +127,33 @@ def category_return_rates(sales: DataFrame, products: DataFrame) -> DataFrame:
             .orderBy(F.col("category").asc_nulls_first(), "order_year"))
 
 
+def sales_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales, orders and customers for every choice of year, country and category, or all of them.
+
+    ``all_years``, ``all_countries`` and ``all_categories`` tell a total from a value that is null.
+    Lines are first summed per order, customer and category, which is all that exact distinct
+    counts need, so repeated lines never reach the eight-fold expansion of the cube.
+    """
+    dated = sales.where(F.col("order_date").isNotNull()).select(
+        year_of("order_date").alias("order_year"), "order_number", "customer_key", "product_key", "sales_amount", "quantity")
+    of_product = products.select("product_key", "category")
+    of_customer = customers.select("customer_key", "country")
+    orders = (dated.join(of_product, "product_key", "left")
+              .groupBy("order_year", "category", "order_number", "customer_key")
+              .agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("units")))
+    grains = {"all_years": "order_year", "all_countries": "country", "all_categories": "category"}
+    cube = orders.join(of_customer, "customer_key", "left").cube(*grains.values()).agg(
+        *((F.grouping(column) == 1).alias(flag) for flag, column in grains.items()),
+        F.sum("sales").alias("total_sales"), F.sum("units").alias("total_quantity"),
+        F.count_distinct("order_number").alias("total_orders"), F.count_distinct("customer_key").alias("total_customers"))
+    return cube.select(*grains, *grains.values(), "total_sales", "total_quantity", "total_orders", "total_customers")
+
+
+def sums_per_customer(sales: DataFrame, *grain) -> DataFrame:
+    """``sales_amount`` summed per fact key and ``grain``: joining these rows to customers moves far fewer than all lines."""
+    return sales.groupBy("customer_key", *grain).agg(F.sum("sales_amount").alias("sales_amount"))
+
+
 def country_share(lines: DataFrame) -> DataFrame:
     """Each customer country's sales, buying customers and share of all sales.
 
@@ -308,3 +335,14 @@ SELECT p.category,
 FROM {_PRODUCT_LINES} WHERE f.order_date IS NOT NULL
 GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
+
+SALES_CUBE_SQL = """
+SELECT grouping(order_year) = 1 AS all_years, grouping(country) = 1 AS all_countries,
+       grouping(category) = 1 AS all_categories, order_year, country, category,
+       sum(sales_amount)::BIGINT AS total_sales, sum(quantity)::BIGINT AS total_quantity,
+       count(DISTINCT order_number) AS total_orders, count(DISTINCT customer_key) AS total_customers
+FROM (SELECT f.*, year(f.order_date) AS order_year, c.country, p.category
+      FROM fact_sales f LEFT JOIN dim_customers c ON c.customer_key = f.customer_key
+      LEFT JOIN dim_products p ON p.product_key = f.product_key WHERE f.order_date IS NOT NULL)
+GROUP BY CUBE (order_year, country, category)
+"""

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import age_group, days_between, month_boundaries, month_start, safe_ratio, year_boundaries
+from ledgerlens.functions import age_group, days_between, month_boundaries, month_start, safe_ratio, year_boundaries, year_of
 
 
 def event_gaps(sales: DataFrame, by: str) -> DataFrame:
@@ -173,6 +173,45 @@ def product_lifecycle(sales: DataFrame, products: DataFrame) -> DataFrame:
             .orderBy("product_key"))
 
 
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Each year's change in sales by customers won, won back, growing, shrinking and lost.
+
+    Lines are summed per customer and year. Each of these rows then adds to two years: to its own,
+    compared with the customer's year before, and to the next one as opening or lost sales. A
+    customer's window holds one row per year, and the last one a row per calendar year.
+    """
+    yearly = (sales.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+              .groupBy("customer_key", year_of("order_date").alias("year"))
+              .agg(F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("long").alias("now")))
+    years = Window.partitionBy("customer_key").orderBy("year")
+    known = yearly.select("year", "now", F.lag("year").over(years).alias("last_year"),
+                          F.lag("now").over(years).alias("before"), F.lead("year").over(years).alias("next_year"))
+    stayed = F.col("last_year") == F.col("year") - 1
+    change = F.col("now") - F.col("before")
+
+    def part(condition, value):
+        return F.when(condition, value).otherwise(F.lit(0).cast("long"))
+
+    zero = F.lit(0).cast("long")
+    own = {"opening_sales": zero, "new_sales": part(F.col("last_year").isNull(), F.col("now")),
+           "won_back_sales": part(~stayed, F.col("now")), "growth": part(stayed & (change > 0), change),
+           "decline": part(stayed & (change < 0), change), "lost_sales": zero, "closing_sales": F.col("now")}
+    following = dict.fromkeys(own, zero) | {
+        "opening_sales": F.col("now"),
+        "lost_sales": part(F.coalesce(F.col("next_year") != F.col("year") + 1, F.lit(True)), -F.col("now"))}
+    moves = F.array(*(F.struct((F.col("year") + step).alias("order_year"), *(value.alias(name) for name, value in of.items()))
+                      for step, of in enumerate((own, following))))
+    per_year = known.select(F.inline(moves)).groupBy("order_year").agg(*(F.sum(name).alias(name) for name in own))
+    # the year after the last one goes, and years in which nobody bought are filled in
+    following_row = F.lead("order_year").over(Window.orderBy("order_year"))
+    filled = (per_year.withColumn("until", following_row).where(F.col("until").isNotNull())
+              .withColumn("each", F.explode(F.sequence("order_year", F.col("until") - 1))))
+    return filled.select(
+        F.col("each").alias("order_year"),
+        *(F.when(F.col("each") == F.col("order_year"), F.col(name)).otherwise(0).alias(name) for name in own),
+    ).orderBy("order_year")
+
+
 # ---------------------------------------------------------------------------- reference SQL
 # Plain SQL statements of the same results over views named after the input tables, used
 # by the tests to check the DataFrame plans with an independent engine (DuckDB dialect).
@@ -301,3 +340,24 @@ SELECT p.product_key, a.first_sale, a.last_sale, coalesce(a.active_months, 0) AS
 FROM dim_products p LEFT JOIN a ON a.product_key = p.product_key LEFT JOIN pk ON pk.product_key = p.product_key
 ORDER BY 1
 """
+
+REVENUE_BRIDGE_SQL = """
+WITH y AS (
+  SELECT customer_key, year(order_date) AS yr, coalesce(sum(sales_amount), 0) AS s FROM fact_sales
+  WHERE customer_key IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2),
+grid AS (
+  SELECT r.yr, c.customer_key, c.first_year, a.s AS now, b.s AS before
+  FROM (SELECT unnest(range(min(yr), max(yr) + 1)) AS yr FROM y) r
+  CROSS JOIN (SELECT customer_key, min(yr) AS first_year FROM y GROUP BY 1) c
+  LEFT JOIN y a ON a.customer_key = c.customer_key AND a.yr = r.yr
+  LEFT JOIN y b ON b.customer_key = c.customer_key AND b.yr = r.yr - 1)
+SELECT yr AS order_year,
+       coalesce(sum(before), 0)::BIGINT AS opening_sales,
+       coalesce(sum(now) FILTER (first_year = yr), 0)::BIGINT AS new_sales,
+       coalesce(sum(now) FILTER (first_year < yr AND before IS NULL), 0)::BIGINT AS won_back_sales,
+       coalesce(sum(now - before) FILTER (now > before), 0)::BIGINT AS growth,
+       coalesce(sum(now - before) FILTER (now < before), 0)::BIGINT AS decline,
+       coalesce(-sum(before) FILTER (now IS NULL), 0)::BIGINT AS lost_sales,
+       coalesce(sum(now), 0)::BIGINT AS closing_sales
+FROM grid GROUP BY 1 ORDER BY 1
+"""

@@ -79,6 +79,42 @@ def customer_history(customers: DataFrame, updates: DataFrame) -> DataFrame:
             .orderBy("customer_key", F.col("valid_from").asc_nulls_first()))
 
 
+def with_customer_at_order(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Order lines with the country, status, gender and birthdate their customer had at the start of the order day.
+
+    ``history`` is the output of ``customer_history``. Versions of a customer don't overlap, so each
+    line stays one row; without a version in force ``known_customer`` is false.
+    """
+    names = ["country", "marital_status", "gender", "birthdate"]
+    version = history.select(F.col("customer_key").alias("__key"), "valid_from", "valid_to", *names)
+    day = F.col("order_date").cast("timestamp_ntz")
+    in_force = ((F.col("valid_from").isNull() | (F.col("valid_from") <= day))
+                & (F.col("valid_to").isNull() | (F.col("valid_to") > day)))
+    joined = sales.join(version, (F.col("customer_key") == F.col("__key")) & day.isNotNull() & in_force, "left")
+    return joined.select(*sales.columns, *names, F.col("__key").isNotNull().alias("known_customer"))
+
+
+def clean_catalogue(products: DataFrame, columns: tuple[str, ...] = ("product_name", "category", "subcategory")) -> DataFrame:
+    """``products`` with one spelling for values that differ only in case or white space.
+
+    White space is trimmed and runs of it become one space; nothing left counts as null. Of the
+    spellings of one value the most frequent wins, then the smallest. ``changed`` marks rows in
+    which any of ``columns`` differs from the input.
+    """
+    out = products
+    for name in columns:
+        tidy = F.trim(F.regexp_replace(F.col(name), r"(?U)\s+", " "))
+        out = out.withColumn(f"__{name}", F.when(tidy != "", tidy)).withColumn("__value", F.lower(f"__{name}"))
+        spellings = out.where(F.col("__value").isNotNull()).groupBy("__value", F.col(f"__{name}").alias("spelling")).agg(F.count("*").alias("n"))
+        best = spellings.groupBy("__value").agg(F.min(F.struct(-F.col("n"), "spelling"))["spelling"].alias("__best"))
+        out = out.join(best, "__value", "left").withColumn(f"__{name}", F.col("__best")).drop("__value", "__best")
+    changed = F.lit(False)
+    for name in columns:
+        changed |= ~F.col(name).eqNullSafe(F.col(f"__{name}"))
+    return out.select(*(F.col(f"__{name}").alias(name) if name in columns else F.col(name) for name in products.columns),
+                      changed.alias("changed"))
+
+
 # ---------------------------------------------------------------------------- reference SQL
 # Plain SQL statements of the same results over views named after the input tables, written
 # with per-key row numbering instead of struct maxima (DuckDB dialect).
@@ -123,3 +159,29 @@ v AS (SELECT *, lead(valid_from) OVER (PARTITION BY customer_key ORDER BY valid_
 SELECT customer_key, {", ".join(ATTRIBUTES)}, valid_from, valid_to, valid_to IS NULL AS is_current
 FROM v WHERE op <> 'delete' ORDER BY customer_key, valid_from NULLS FIRST
 """
+
+SALES_WITH_CUSTOMER_AT_ORDER_SQL = f"""
+WITH h AS ({CUSTOMER_DIM_HISTORY_SQL})
+SELECT f.*, h.country, h.marital_status, h.gender, h.birthdate, h.customer_key IS NOT NULL AS known_customer
+FROM fact_sales f LEFT JOIN h ON h.customer_key = f.customer_key AND f.order_date IS NOT NULL
+  AND coalesce(h.valid_from <= f.order_date::TIMESTAMP, true) AND coalesce(h.valid_to > f.order_date::TIMESTAMP, true)
+"""
+
+
+def _cleaned_sql(name: str) -> str:
+    space = r"[\s\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+    return f"""
+{name}_tidy AS (SELECT product_key, nullif(trim(regexp_replace({name}, '{space}', ' ', 'g')), '') AS v FROM dim_products),
+{name}_best AS (
+  SELECT lower(v) AS value, v AS spelling FROM {name}_tidy WHERE v IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY lower(v) ORDER BY count(*) DESC, v) = 1),
+{name}_clean AS (SELECT t.product_key, b.spelling AS {name} FROM {name}_tidy t LEFT JOIN {name}_best b ON b.value = lower(t.v))"""
+
+
+CLEAN_CATALOGUE_SQL = f"""
+WITH {", ".join(_cleaned_sql(name) for name in ("product_name", "category", "subcategory"))}
+SELECT p.product_key, p.product_id, p.product_number, n.product_name, c.category, s.subcategory, p.product_line, p.cost,
+       p.start_date, (p.product_name, p.category, p.subcategory) IS DISTINCT FROM (n.product_name, c.category, s.subcategory) AS changed
+FROM dim_products p JOIN product_name_clean n USING (product_key) JOIN category_clean c USING (product_key)
+JOIN subcategory_clean s USING (product_key)
+"""

@@ -1,14 +1,15 @@
 """Customer and sales models: behaviour clusters, churn, next-year value, category forecasts.
 
 Features are per-customer aggregates computed with the same grouped plans as the
-reports (partial aggregation, no per-line Python), and the models are Spark ML
-estimators whose training runs as distributed jobs over those feature rows. Each model
-is trained on history up to a cut-off and labelled with what happened after it, then
-applied to the history up to the reporting day.
+reports (partial aggregation, no per-line Python) and stored once per cut-off. Clusters and
+churn are Spark ML estimators; churn is trained on history up to a cut-off, labelled with what
+happened after it, and applied to the history up to the reporting day. Spend and sales are
+estimated from past levels, which did better on held-out years than fitted trees or trends.
 """
 
 from __future__ import annotations
 
+from calendar import monthrange
 from datetime import date
 
 from pyspark.ml import Pipeline
@@ -16,11 +17,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import days_between, month_start
+from ledgerlens.operators.materialize import materialize
 
 FEATURES = ["recency_days", "frequency", "monetary", "product_breadth", "tenure_days", "recent_orders",
             "recent_spend"]
@@ -69,7 +70,7 @@ def customer_clusters(sales: DataFrame, customers: DataFrame, as_of: date, k: in
 
     Clusters are numbered by their mean spend, 0 the lowest, so labels are stable across runs.
     """
-    features = _assembled(customer_features(sales, customers, as_of))
+    features = _assembled(materialize(customer_features(sales, customers, as_of)))
     model = Pipeline(stages=[*_feature_pipeline(), KMeans(k=k, seed=seed, featuresCol="features",
                                                            predictionCol="__cluster")]).fit(features)
     scored = model.transform(features)
@@ -89,7 +90,7 @@ def _training_frame(sales: DataFrame, customers: DataFrame, cutoff: date, horizo
              .groupBy("customer_key")
              .agg(F.count(F.lit(1)).alias("__later_lines"),
                   F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("double").alias("future_spend")))
-    return (features.join(after, "customer_key", "left")
+    return materialize(features.join(after, "customer_key", "left")
             .withColumn("churned", F.when(F.col("__later_lines").isNull(), 1.0).otherwise(0.0))
             .withColumn("future_spend", F.coalesce("future_spend", F.lit(0.0)))
             .drop("__later_lines"))
@@ -124,39 +125,61 @@ def churn_scores(sales: DataFrame, customers: DataFrame, as_of: date, horizon_mo
             .orderBy("customer_key"))
 
 
-def fit_value(train: DataFrame, seed: int = 7):
-    """Gradient-boosted trees on the log of next-period spend (spend is heavy-tailed)."""
-    stages = [*_feature_pipeline(), GBTRegressor(featuresCol="features", labelCol="__log_target",
-                                                 predictionCol="__log_pred", maxIter=40, maxDepth=4, seed=seed)]
-    labelled = _assembled(train).join(
-        train.select("customer_key", F.log1p(F.greatest(F.col("future_spend"), F.lit(0.0))).alias("__log_target")),
-        "customer_key")
-    return Pipeline(stages=stages).fit(labelled)
-
-
-def predict_value(model, features: DataFrame) -> DataFrame:
-    """Apply a fitted value model; ``__pred`` is the predicted spend (back from log scale)."""
-    return model.transform(features).withColumn("__pred", F.expm1(F.col("__log_pred")))
+def lifetime_value(sales: DataFrame, as_of: date, caution: float = 6.0) -> DataFrame:
+    """Expected spend of each customer in the year from ``as_of``, from their orders before it.
 
+    A customer's own spend so far counts the more, the more orders it rests on; the rest is the
+    spend of a typical customer, as if everyone had placed ``caution`` such orders. The estimates
+    are then scaled so that together they come to the last year's sales. Returns are part of
+    spend, but nobody is expected to spend less than nothing.
+    """
+    amount = F.coalesce("sales_amount", F.lit(0))
+    last_year = F.col("order_date") >= F.lit(_months_before(as_of, 12))
+    history = materialize(
+        sales.where(F.col("customer_key").isNotNull() & F.col("order_number").isNotNull() & (F.col("order_date") < F.lit(as_of)))
+        .groupBy("customer_key")
+        .agg(F.count_distinct("order_number").alias("total_orders"),
+             days_between(F.max("order_date"), F.lit(as_of)).alias("recency_days"),
+             F.sum(amount).alias("spend"), F.sum(F.when(last_year, amount).otherwise(0)).alias("recent")))
+    own = F.greatest("spend", F.lit(0))
+    # a few very large customers would lift the mean far above what is typical
+    most = history.select(F.percentile_approx(own, 0.99, 1000)).first()[0] or 0
+    typical = history.select(F.avg(F.least(own, F.lit(most)))).first()[0] or 0.0
+    blend = (F.col("total_orders") * own + caution * typical) / (F.col("total_orders") + caution)
+    recent, blended = history.select(F.sum("recent"), F.sum(blend)).first()
+    level = max(recent or 0, 0) / blended if blended else 0.0
+    return history.select("customer_key", "total_orders", "recency_days",
+                          (F.col("spend") / F.col("total_orders")).alias("avg_order_value"), (blend * level).alias("expected_spend"))
+
+
+def check_lifetime_value(sales: DataFrame, as_of: date) -> DataFrame:
+    """How well ``lifetime_value`` did a year before ``as_of``: one row with both sums and both squared errors.
+
+    ``mean_error`` is that of giving everyone the actual mean. The customer who spent most is left
+    out of both errors.
+    """
+    start = _months_before(as_of, 12)
+    spent = (sales.where((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(as_of)))
+             .groupBy("customer_key").agg(F.sum("sales_amount").alias("actual")))
+    both = materialize(lifetime_value(sales, start).join(spent, "customer_key", "left")
+                       .select("customer_key", "expected_spend", F.coalesce("actual", F.lit(0)).alias("actual")))
+    top = both.agg(F.max_by("customer_key", "actual").alias("top"))
+    others = both.join(top, F.col("customer_key") == F.col("top"), "left_anti")
+    errors = others.agg(F.avg(F.pow(F.col("expected_spend") - F.col("actual"), 2)).alias("model_error"),
+                        F.var_pop("actual").alias("mean_error"))
+    return both.agg(F.sum("expected_spend").alias("expected_total"), F.sum("actual").alias("actual_total")).join(errors)
 
-def customer_value(sales: DataFrame, customers: DataFrame, as_of: date, horizon_months: int = 12) -> DataFrame:
-    """Predicted spend of each known customer over the ``horizon_months`` after ``as_of``.
 
-    A gradient-boosted tree regressor learns next-period spend from the customers' state
-    one period earlier and is applied to the state at ``as_of``.
-    """
-    cutoff = _months_before(as_of, horizon_months)
-    model = fit_value(_training_frame(sales, customers, cutoff, as_of))
-    current = _assembled(customer_features(sales, customers, as_of))
-    return (predict_value(model, current)
-            .select("customer_key", *FEATURES,
-                    F.greatest(F.col("__pred"), F.lit(0.0)).alias("predicted_spend"))
-            .orderBy("customer_key"))
+def customer_value(sales: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+    """Behaviour of each known customer and their expected spend in the year from ``as_of``."""
+    expected = lifetime_value(sales, as_of).select("customer_key", "expected_spend")
+    return (customer_features(sales, customers, as_of).join(expected, "customer_key", "left")
+            .select("customer_key", *FEATURES, F.coalesce("expected_spend", F.lit(0.0)).alias("predicted_spend")))
 
 
 def _months_before(day: date, months: int) -> date:
     y, m = divmod(day.year * 12 + day.month - 1 - months, 12)
-    return date(y, m + 1, min(day.day, 28))
+    return date(y, m + 1, min(day.day, monthrange(y, m + 1)[1]))
 
 
 def monthly_category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -171,26 +194,19 @@ def monthly_category_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
 def seasonal_forecast(monthly: DataFrame, horizon: int = 12) -> DataFrame:
     """Forecast the ``horizon`` months after the last month of history, per category.
 
-    Seasonal naive with trend: the same calendar month one year earlier, scaled by the
-    category's growth over the last twelve months against the twelve before. Categories
-    number in the tens, so the per-category rows are few; everything stays in DataFrame
-    operations.
+    A category's mean month over the last year, times how the calendar month usually compares with
+    the average month. That pattern is taken from all categories together, as a single one has
+    too few months to tell a season from chance. Both tables are small: categories and months.
     """
     last = monthly.select(F.max("order_month")).scalar()
-    recent = F.col("order_month") > F.add_months(last, -12)
-    prior = (F.col("order_month") <= F.add_months(last, -12)) & (F.col("order_month") > F.add_months(last, -24))
-    growth = (monthly.groupBy("category")
-              .agg(F.sum(F.when(recent, F.col("sales"))).alias("__recent"),
-                   F.sum(F.when(prior, F.col("sales"))).alias("__prior"))
-              .select("category", F.when(F.col("__prior") > 0, F.col("__recent") / F.col("__prior"))
-                      .otherwise(F.lit(1.0)).alias("growth")))
-    future = growth.select("category", "growth", F.explode(F.sequence(
+    level = (monthly.groupBy("category")
+             .agg((F.sum(F.when(F.col("order_month") > F.add_months(last, -12), F.col("sales")).otherwise(0)) / 12).alias("level")))
+    season = (monthly.groupBy("order_month").agg(F.sum("sales").alias("sales"))
+              .groupBy(F.month("order_month").alias("month")).agg(F.avg("sales").alias("usual")))
+    average = season.select(F.avg("usual")).scalar()
+    future = level.select("category", "level", F.explode(F.sequence(
         F.add_months(last, 1), F.add_months(last, horizon), F.expr("INTERVAL 1 MONTH"))).alias("order_month"))
-    base = monthly.select("category", F.add_months("order_month", 12).alias("order_month"),
-                          F.col("sales").alias("__same_month_last_year"))
-    same_month = future["category"].eqNullSafe(base["category"]) & (future["order_month"] == base["order_month"])
-    joined = future.join(base, same_month, "left")
-    return (joined.select(future["category"], future["order_month"],
-                          (F.coalesce(F.col("__same_month_last_year"), F.lit(0)) * F.col("growth"))
-                          .alias("forecast_sales"))
+    factor = F.when(average > 0, F.coalesce("usual", average) / average).otherwise(1.0)
+    return (future.join(season, F.month("order_month") == F.col("month"), "left")
+            .select("category", "order_month", (F.col("level") * factor).alias("forecast_sales"))
             .orderBy(F.col("category").asc_nulls_first(), "order_month"))

@@ -228,6 +228,24 @@ def approx_customers_by_month(sales: DataFrame, relative_error: float = 0.01) ->
             .orderBy("order_month"))
 
 
+def reported_sales_revisions(sales: DataFrame) -> DataFrame:
+    """What a report at the end of each load month showed for each order month.
+
+    Lines are summed per pair of months first, so the windows only see a few rows per order
+    month. ``final_share`` compares a reported total with that of the last load month.
+    """
+    loads = (sales.where(F.col("order_date").isNotNull())
+             .groupBy(month_start("order_date").alias("order_month"),
+                      month_start(F.to_date("loaded_at")).alias("load_month"))
+             .agg(F.count(F.lit(1)).alias("lines"),
+                  F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("long").alias("sales_change")))
+    month = Window.partitionBy("order_month")
+    final = F.sum("sales_change").over(month)
+    return (loads.withColumn("reported_sales", F.sum("sales_change").over(month.orderBy("load_month")))
+            .withColumn("final_share", safe_ratio("reported_sales", final))
+            .orderBy("order_month", "load_month"))
+
+
 # ---------------------------------------------------------------------------- reference SQL
 # Plain SQL statements of the same results over views named after the input tables, used
 # by the tests to check the DataFrame plans with an independent engine (DuckDB dialect).
@@ -377,3 +395,18 @@ FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
 WHERE f.order_date IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2
 """
+
+REPORTED_SALES_REVISIONS_SQL = """
+WITH m AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+         CAST(date_trunc('month', loaded_at) AS DATE) AS load_month, coalesce(sales_amount, 0) AS amount
+  FROM fact_sales WHERE order_date IS NOT NULL),
+k AS (SELECT DISTINCT order_month, load_month FROM m)
+SELECT k.order_month, k.load_month,
+       count(*) FILTER (m.load_month = k.load_month) AS lines,
+       coalesce(sum(amount) FILTER (m.load_month = k.load_month), 0)::BIGINT AS sales_change,
+       coalesce(sum(amount) FILTER (m.load_month <= k.load_month), 0)::BIGINT AS reported_sales,
+       sum(amount) FILTER (m.load_month <= k.load_month) / nullif(sum(amount), 0)::DOUBLE AS final_share
+FROM k JOIN m ON m.order_month = k.order_month
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("fact_sales", "dim_customers", "dim_products", "customer_updates")
+TABLES = ("fact_sales", "dim_customers", "dim_products", "customer_updates", "lineitem", "orders", "customer")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

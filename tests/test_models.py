@@ -35,17 +35,19 @@ def test_churn_model_ranks_held_out_customers(tables):
     assert auc > 0.55, auc
 
 
-def test_value_model_beats_mean_on_held_out_customers(tables):
+@pytest.mark.parametrize("day", [date(2024, 1, 1), date(2025, 1, 1), AS_OF])
+def test_expected_spend_meets_the_total_and_beats_one_value_for_all(tables, day):
+    check = models.check_lifetime_value(tables[0], day).first()
+    assert abs(check["expected_total"] / check["actual_total"] - 1) < 0.2, check
+    # no single value, the median included, has a smaller squared error than the mean
+    assert check["model_error"] < check["mean_error"], check
+
+
+def test_customer_value_covers_known_customers(tables):
     sales, customers, _ = tables
-    frame = models._training_frame(sales, customers, date(2024, 1, 1), date(2025, 1, 1))
-    train, held_out = models.holdout_split(frame)
-    model = models.fit_value(train)
-    mean = train.select(F.avg("future_spend")).first()[0]
-    scored = models.predict_value(model, models._assembled(held_out).join(
-        held_out.select("customer_key", "future_spend"), "customer_key"))
-    errors = scored.select(F.avg(F.abs(F.col("__pred") - F.col("future_spend"))).alias("model"),
-                           F.avg(F.abs(F.lit(mean) - F.col("future_spend"))).alias("mean")).first()
-    assert errors["model"] < errors["mean"], errors
+    out = models.customer_value(sales, customers, AS_OF)
+    assert out.count() == models.customer_features(sales, customers, AS_OF).count()
+    assert out.where("predicted_spend is null or predicted_spend < 0").count() == 0
 
 
 def test_clusters_cover_every_customer_once_and_are_ordered_by_spend(tables):
@@ -70,4 +72,4 @@ def test_seasonal_forecast_beats_flat_forecast_on_held_out_year(tables):
     cmp = (actual.join(forecast, ["category", "order_month"]).join(flat, "category")
            .select(F.sum(F.abs(F.col("forecast_sales") - F.col("sales"))).alias("seasonal"),
                    F.sum(F.abs(F.col("flat") - F.col("sales"))).alias("flat")).first())
-    assert cmp["seasonal"] < cmp["flat"] * 1.5, cmp
+    assert cmp["seasonal"] < cmp["flat"], cmp

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from datetime import date
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -72,3 +73,20 @@ def test_ranks_are_exact_on_many_rows(spark, reuse):
         assert tuple(ranked.select(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()) == (300_000, 1, 300_000)
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_customer_reports_of_two_days_stay_readable_and_show_segment_changes(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    changes = {r["customer_key"]: r for r in jobs.customer_report_changes(spark, tables).collect()}
+    before, after = ({r["customer_key"]: r for r in published(spark, f"report_customers_{day}").collect()}
+                     for day in ("20251201", "20260101"))
+    moved = {k for k, r in after.items() if k is not None and (k not in before or before[k]["customer_segment"] != r["customer_segment"])}
+    assert set(changes) == moved
+    for key, row in changes.items():
+        old = before.get(key)
+        assert row["from_segment"] == (old and old["customer_segment"])
+        assert row["to_segment"] == after[key]["customer_segment"]
+        assert row["sales_change"] == (after[key]["total_sales"] or 0) - ((old and old["total_sales"]) or 0)
+
+    jobs.customer_report_changes(spark, tables, date(2025, 11, 1), date(2026, 1, 1))
+    assert published(spark, "report_customers_20251201").count() == len(before)
