@@ -23,8 +23,8 @@ from ledgerlens.llm.batches import only, ragged, slices, texts
 SPACE = "▁"
 #: No piece holds a space mark after another character, nor a line feed, so these runs never merge.
 UNIT = re.compile(rf"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
-#: Encoded units and piece pairs kept in a worker, about 250 bytes each.
-REMEMBERED = 400_000
+#: Encoded units and piece pairs kept in a worker, about 250 bytes each; longer units are not kept.
+REMEMBERED, LONGEST = 400_000, 64
 
 
 class PieceCodec(dict):
@@ -48,10 +48,13 @@ class PieceCodec(dict):
         self.surface = [p.piece.replace(SPACE, " ") if p.type in (kinds.NORMAL, kinds.USER_DEFINED) else "" for p in spec.pieces]
         self.surface[self.unknown] = " ⁇ "
         self.pairs: dict[tuple[int, int], bool] = {}
+        self.width = [len(piece) for piece in self.pieces]
+        whole = {p: i for i, p in enumerate(self.pieces) if p in self.score and self.merged(p) == [p]}
+        #: The longest other piece that each piece starts with, or -1.
+        self.shorter = [next((whole[p[:n]] for n in range(len(p) - 1, 0, -1) if p[:n] in whole), -1) for p in self.pieces]
         self.matcher = ahocorasick.Automaton()
-        for i, p in enumerate(spec.pieces):
-            if p.piece in self.score and self.merged(p.piece) == [p.piece]:
-                self.matcher.add_word(p.piece, (len(p.piece), i))
+        for piece, i in whole.items():
+            self.matcher.add_word(piece, i)
         self.matcher.make_automaton()
 
     def merged(self, text: str) -> list[str]:
@@ -76,40 +79,40 @@ class PieceCodec(dict):
         return known
 
     def __missing__(self, unit: str) -> tuple[int, ...]:
-        ids = self[unit] = tuple(self._search(unit))
+        ids = tuple(self._search(unit))
+        if len(unit) <= LONGEST:
+            self[unit] = ids
         return ids
 
     def _search(self, unit: str) -> list[int]:
-        size = len(unit)
-        starting: list[list[tuple[int, int]]] = [[] for _ in range(size + 1)]
-        for end, match in self.matcher.iter(unit):
-            starting[end - match[0] + 1].append(match)  # ends grow, so the longest comes last
-        if not all(starting[:size]):  # characters without a piece never merge: they stand alone
-            at = next(i for i in range(size) if not starting[i])
-            alone = [self.bytes[b] for b in unit[at].encode()] if self.bytes else [self.unknown]
-            rest = unit[at + 1 :]
-            return [*(self._search(unit[:at]) if at else ()), *alone, *(self._search(rest) if rest else ())]
+        size, width, shorter, fits = len(unit), self.width, self.shorter, self.fits
+        longest = [-1] * size
+        for end, piece in self.matcher.iter(unit):
+            longest[end - width[piece] + 1] = piece  # ends grow, so the longest comes last
         ids: list[int] = []
-        taken: list[tuple[int, int]] = []
+        if -1 in longest:  # characters without a piece never merge: they stand alone
+            start = 0
+            for at in [i for i in range(size) if longest[i] < 0]:
+                if start < at:
+                    ids += self._search(unit[start:at])
+                ids += [self.bytes[b] for b in unit[at].encode()] if self.bytes else [self.unknown]
+                start = at + 1
+            return ids + self._search(unit[start:]) if start < size else ids
         failed = bytearray((size >> 3) + 1)
-        at, choice = 0, len(starting[0]) - 1
+        at, piece = 0, longest[0]
         while at < size:
-            options = starting[at]
-            while choice >= 0:
-                length, piece = options[choice]
-                end = at + length
-                if not failed[end >> 3] >> (end & 7) & 1 and (not ids or self.fits(ids[-1], piece)):
+            while piece >= 0:
+                end = at + width[piece]
+                if not failed[end >> 3] >> (end & 7) & 1 and (not ids or fits(ids[-1], piece)):
                     break
-                choice -= 1
-            if choice >= 0:
+                piece = shorter[piece]
+            if piece >= 0:
                 ids.append(piece)
-                taken.append((at, choice))
-                at, choice = end, len(starting[end]) - 1
+                at, piece = end, longest[end] if end < size else -1
             else:
                 failed[at >> 3] |= 1 << (at & 7)
-                ids.pop()
-                at, choice = taken.pop()
-                choice -= 1
+                last = ids.pop()
+                at, piece = at - width[last], shorter[last]
         return ids
 
     def encode(self, text: str) -> list[int]:

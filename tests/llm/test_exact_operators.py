@@ -33,6 +33,17 @@ def test_pieces_match_the_library(odd_docs, no_docs):
     assert sentencepiece_codec.encode_documents(no_docs, path).count() == 0
 
 
+def test_long_runs_match_the_library():
+    with open(f"{MODELS}/piece_bpe_32k.model", "rb") as file:
+        model = file.read()
+    codec, library = sentencepiece_codec.PieceCodec(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    # invented texts; the model has no piece for the first character
+    for text in ("𓀀" * 3000, "a𓀀bc" * 2000, "漢字" * 5000, "abcab" * 5000, "𓀀", " 𓀀 "):
+        ids = codec.encode(text)
+        assert ids == library.encode(text)
+        assert codec.decode(ids) == library.decode(ids)
+
+
 def test_decoding_any_ids_matches_the_library():
     with open(f"{MODELS}/piece_bpe_32k.model", "rb") as file:
         model = file.read()
