@@ -27,9 +27,11 @@ HEAD, MEMBERS, TAIL = 32, 64, 32
 KNOWN_SHARE = 1_000_000
 #: Word counts per hash range, tokens scored together, tokens in a window of back-propagation.
 RANGE_WORDS, CHUNK_TOKENS, WINDOW = 500_000, 2_000_000, 24
-#: Share of the documents that training reads; a small corpus is read whole, up to LEAST_TOKENS.
-TRAIN_SHARE, LEAST_TOKENS = 0.02, 2_000_000
-TRAINERS, ROUNDS, STREAMS, RATE = 6, 3, 64, 0.01
+#: Tokens that one trainer learns from, and tokens dealt to a trainer at once; a larger corpus has more trainers.
+TRAINER_TOKENS, PIECE_TOKENS = 1_000_000, 50_000
+#: Tasks that add up the trainers' weights.
+ADDERS = 16
+ROUNDS, STREAMS, RATE = 3, 64, 0.01
 #: Stands for the end of a document.
 END = np.uint64(1)
 
@@ -268,7 +270,7 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
     vocabulary = Vocabulary(
         np.append(known["token"].to_numpy(np.int64), -1).view(np.uint64), np.append(known["n"].to_numpy(np.int64), 0), tail_tokens, tail_words)
     shared = spark.sparkContext.broadcast(vocabulary)
-    weights = _fit(learned, shared, new_weights(vocabulary), max(TRAIN_SHARE, LEAST_TOKENS / max(train_tokens, 1)))
+    weights = _fit(stored(training_text(learned, shared, train_tokens), "training-text"), new_weights(vocabulary))
     network = spark.sparkContext.broadcast(weights)
     tail_log = np.log10(np.maximum(vocabulary.tail_tokens + vocabulary.tail_words, 0) + 1)
 
@@ -344,29 +346,46 @@ def _token_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, lis
         yield keys, held, np.concatenate(tokens), np.concatenate(sizes)
 
 
-def _fit(learned: DataFrame, vocabulary, weights: dict[str, np.ndarray], share: float) -> dict[str, np.ndarray]:
-    """Average weights after ``ROUNDS`` rounds over a fixed share of the documents, which grows with the corpus."""
-    spark = learned.sparkSession
+def training_text(learned: DataFrame, vocabulary, n_tokens: int) -> DataFrame:
+    """The symbols of all documents, dealt evenly to as many trainers as ``n_tokens`` need: ``trainer`` and ``symbols``."""
+    trainers = -(-n_tokens // TRAINER_TOKENS) or 1
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = int(TaskContext.get().partitionId() * 0.618034 % 1 * trainers)  # tasks begin with different trainers
         for _, _, tokens, _ in _token_chunks(batches):
             values = vocabulary.value.look_up(tokens)[0].astype(np.int16)
-            cut = range(0, len(values), 50_000)
-            yield pa.RecordBatch.from_arrays([pa.array([i // 50_000 % TRAINERS for i in cut], pa.int32()), pa.array([values[i : i + 50_000].tobytes() for i in cut], pa.binary())], ["trainer", "symbols"])
+            pieces = [values[i : i + PIECE_TOKENS].tobytes() for i in range(0, len(values), PIECE_TOKENS)]
+            yield pa.RecordBatch.from_arrays([pa.array((turn + np.arange(len(pieces))) % trainers, pa.int32()), pa.array(pieces, pa.binary())], ["trainer", "symbols"])
+            turn += len(pieces)
 
-    some = learned.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1000)) < 1000 * min(share, 1))
-    text = stored(some.mapInArrow(symbols, "trainer int, symbols binary"), "training-text")
+    return learned.mapInArrow(symbols, "trainer int, symbols binary")
+
+
+def _fit(text: DataFrame, weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Average weights after ``ROUNDS`` rounds, in each of which the trainers read all of ``text``."""
     for _ in range(ROUNDS):
-        learn = _trainer(spark.sparkContext.broadcast(weights))
-        found = text.groupBy("trainer").applyInPandas(learn, ", ".join(f"`{name}` binary" for name in weights)).collect()  # one row per trainer
+        learn = _trainer(text.sparkSession.sparkContext.broadcast(weights))
+        trained = text.groupBy("trainer").applyInPandas(learn, "weights binary")
+        found = trained.repartition(ADDERS).mapInArrow(_add_weights, "total binary, n int").collect()  # at most ADDERS rows
         if found:
-            weights = {name: np.mean([np.frombuffer(row[name], np.float32) for row in found], axis=0).reshape(value.shape) for name, value in weights.items()}
+            mean = sum(np.frombuffer(row["total"]) for row in found) / sum(row["n"] for row in found)
+            parts = np.split(mean.astype(np.float32), np.cumsum([value.size for value in weights.values()])[:-1])
+            weights = {name: part.reshape(value.shape) for (name, value), part in zip(weights.items(), parts)}
     return weights
 
 
 def _trainer(start):
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         new = train(start.value, np.concatenate([np.frombuffer(s, np.int16) for s in rows["symbols"]]).astype(np.int64))
-        return pd.DataFrame({name: [value.tobytes()] for name, value in new.items()})
+        return pd.DataFrame({"weights": [np.concatenate([value.reshape(-1) for value in new.values()]).tobytes()]})
 
     return learn
+
+
+def _add_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total, n = np.zeros(1), 0
+    for batch in batches:
+        for value in batch.column("weights"):
+            total, n = total + np.frombuffer(value.as_buffer(), np.float32), n + 1
+    if n:
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary()), pa.array([n], pa.int32())], ["total", "n"])

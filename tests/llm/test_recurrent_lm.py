@@ -8,6 +8,7 @@ from collections import Counter
 from math import isclose, log10
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import queries, recurrent_lm
 
@@ -44,6 +45,17 @@ def test_odd_documents(odd_docs, no_docs, monkeypatch):
     assert recurrent_lm.score_documents(no_docs).count() == 0
 
 
+def test_all_text_teaches(spark):
+    """Three million tokens, which need more than one trainer."""
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.expr("repeat('some more words ', 25000)").alias("text"), F.lit(False).alias("held_out"))
+    none = np.zeros(recurrent_lm.TAIL, np.int64)
+    vocabulary = spark.sparkContext.broadcast(recurrent_lm.Vocabulary(np.array([1], np.uint64), np.array([40]), none, none))
+    n_tokens = 40 * 75_001
+    sizes = recurrent_lm.training_text(docs, vocabulary, n_tokens).groupBy("trainer").agg((F.sum(F.octet_length("symbols")) / 2).alias("n")).toPandas()["n"]
+    assert sizes.sum() == n_tokens
+    assert len(sizes) == 4 and sizes.max() < 1.5 * recurrent_lm.TRAINER_TOKENS
+
+
 def test_probabilities_and_gradients():
     rng = np.random.default_rng(3)
     counts = rng.integers(1, 50, 3000)
