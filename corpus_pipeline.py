@@ -41,8 +41,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    others = link_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
+    """One document of each group that shares 80 % of its 5-word shingles: the one with the smallest id."""
+    others = link_documents(docs, size=5, percent=80).where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 

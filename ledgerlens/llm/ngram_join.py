@@ -42,7 +42,7 @@ def shingle_sets(values: list[str], size: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text; a shorter text is one shingle, without words none."""
     words, counts = hash_words(values)
     grams = words.copy()
-    for k in range(1, size):
+    for k in range(1, min(size, len(words))):
         grams[: len(words) - k] = mixed(grams[: len(words) - k] * np.uint64(31)) + words[k:]
     grams = mixed(grams)
     sets, at = [], 0

@@ -19,6 +19,16 @@ def test_stages_keep_the_columns_and_clean_documents(spark, tables):
     assert ids.columns == ["doc_id", "ids"] and ids.count() == rows.count()
 
 
+def test_a_copy_that_lacks_a_passage_goes(spark, tables):
+    """Made-up words; the second document lacks the last 18 % of the first, the third the last 25 %."""
+    words = [f"w{i}" for i in range(400)]
+    docs = spark.createDataFrame([(i, " ".join(words[:n])) for i, n in enumerate([400, 328, 300])] + [(3, "another text")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs.where("doc_id != 2"), tables)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 3]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs.where("doc_id != 1"), tables)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3]
+
+
 def test_odd_documents(spark, odd_docs, tables):
     rows = odd_docs
     for _, stage in corpus_pipeline.STAGES:
