@@ -11,13 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import decontamination, line_dedup, ngram_join, quality_rules, recurrent_lm, sentencepiece_codec, substring_dedup, token_files, toxicity, trusted_text
-from ledgerlens.llm.storage import new_folder
+from ledgerlens.llm import decontamination, line_dedup, ngram_join, quality_rules, recurrent_lm, sentencepiece_codec, sequence_packing, source_audit, spelling, substring_dedup, token_files, toxicity, trusted_text
+from ledgerlens.llm.storage import new_folder, stored
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 #: The id that ends each document in token files.
 END_ID = 2
+#: The id that ends each document in packed sequences.
+PACKED_END_ID = 0
 
 
 def _tokenizer(name: str) -> str:
@@ -96,3 +99,20 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents scored by a recurrent language model that learns from six sevenths of them."""
     return recurrent_lm.score_documents(_table(spark, tables_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words with the frequent spelling that each is probably a variant of."""
+    words = stored(spelling.frequent_words(_table(spark, tables_dir, "documents")), "words")
+    return spelling.group_spellings(words)
+
+
+def source_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far sources of one language differ in their words, and by which words."""
+    return source_audit.compare_sources(_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's ids lie in the training sequences of 1024 ids."""
+    packed = sequence_packing.pack_documents(_table(spark, tables_dir, "documents"), _tokenizer(BYTE_TOKENIZER), PACKED_END_ID)
+    return packed.select(F.col("key").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
