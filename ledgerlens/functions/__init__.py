@@ -1,6 +1,7 @@
 """Shared column expressions used by the analyses."""
 
 from ledgerlens.functions.expressions import (
+    MONEY,
     REPORT_SEGMENT_LABELS,
     SEGMENT_LABELS,
     age_group,
@@ -8,13 +9,15 @@ from ledgerlens.functions.expressions import (
     customer_segment,
     days_between,
     full_name,
+    has_cents,
     int_div,
-    int_mean,
+    mean,
     month_boundaries,
     month_start,
     percent_text,
     period_start,
     product_tier,
+    ratio,
     quarter_start,
     safe_ratio,
     sign_label,
@@ -24,8 +27,8 @@ from ledgerlens.functions.expressions import (
 )
 
 __all__ = [
-    "REPORT_SEGMENT_LABELS", "SEGMENT_LABELS", "age_group", "cost_band", "customer_segment",
-    "days_between", "full_name", "int_div", "int_mean", "month_boundaries", "month_start",
-    "percent_text", "period_start", "product_tier", "quarter_start", "safe_ratio", "sign_label",
+    "MONEY", "REPORT_SEGMENT_LABELS", "SEGMENT_LABELS", "age_group", "cost_band", "customer_segment",
+    "days_between", "full_name", "has_cents", "int_div", "mean", "month_boundaries", "month_start",
+    "percent_text", "period_start", "product_tier", "ratio", "quarter_start", "safe_ratio", "sign_label",
     "year_boundaries", "year_of", "year_start",
 ]

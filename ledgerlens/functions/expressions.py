@@ -6,7 +6,8 @@ function computes something else:
 
 * calendar gaps count month or year *boundaries* (31 Jan to 1 Feb is one month), which
   ``months_between`` and ``datediff`` do not;
-* integer means and ratios truncate toward zero, which ``/`` and ``avg`` (both double) do not;
+* means and ratios keep the type of the amounts: whole numbers truncate toward zero, amounts with
+  cents round to the cent, while ``/`` and ``avg`` give doubles or longer decimals;
 * a customer's name reads a missing part as empty, where ``concat`` would return null;
 * shares print like ``85.6%`` with at most two decimals and no trailing zeros.
 """
@@ -15,8 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ColumnOrName = Column | str
 
@@ -85,10 +87,32 @@ def _integral_divide(n: Column, d: Column) -> Column:
     return F.call_function("div", n, d)
 
 
-def int_mean(x: ColumnOrName) -> Column:
-    """Aggregate: mean of the non-null values, truncated toward zero; null if there are none."""
+MONEY = "decimal(28,2)"
+
+
+def has_cents(df: DataFrame, amount: str = "sales_amount") -> bool:
+    """Whether the amounts are decimals with cents; otherwise they are whole numbers."""
+    return isinstance(df.schema[amount].dataType, T.DecimalType)
+
+
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName, cents: bool) -> Column:
+    """An amount divided by a positive count, in the amount's own type; null when the count is 0 or null.
+
+    Whole numbers truncate toward zero. Amounts with cents are rounded to the cent, half away from
+    zero, in whole-number arithmetic, so that no intermediate rounding decides a cent.
+    """
+    if not cents:
+        return int_div(numerator, denominator)
+    hundredths = (_col(numerator) * 100).cast("decimal(38,0)")
+    count = _col(denominator).cast("decimal(19,0)")
+    rounded = F.signum(hundredths).cast("int") * _integral_divide(F.abs(hundredths) * 2 + count, count * 2)
+    return F.when(count != 0, (rounded.cast("decimal(20,0)") * F.lit("0.01").cast("decimal(2,2)")).cast(MONEY))
+
+
+def mean(x: ColumnOrName, cents: bool) -> Column:
+    """Aggregate: mean of the non-null values as ``ratio`` gives it; null if there are none."""
     c = _col(x)
-    return int_div(F.sum(c), F.count(c))
+    return ratio(F.sum(c), F.count(c), cents)
 
 
 def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
@@ -169,19 +193,13 @@ REPORT_SEGMENT_LABELS = ("vip", "regular", "new")
 
 
 def customer_segment(lifespan: ColumnOrName, total_sales: ColumnOrName, *, min_months: int = 12,
-                     vip_spend: int = 5000, labels: Sequence[str] = SEGMENT_LABELS,
-                     unknown_spend_is_regular: bool = False) -> Column:
-    """Loyal big spenders, loyal others, and everyone else (unknown lifespan included).
-
-    A loyal customer whose spend is unknown (all amounts null) is ``new`` by default; the
-    per-customer report and the year-end migration count them as ``regular`` instead.
-    """
+                     vip_spend: int = 5000, labels: Sequence[str] = SEGMENT_LABELS) -> Column:
+    """Loyal big spenders, loyal others, and everyone else, unknown lifespan or spend included."""
     life, sales = _col(lifespan), _col(total_sales)
     vip, regular, new = labels
     loyal = life >= min_months
-    regular_when = loyal if unknown_spend_is_regular else (loyal & (sales <= vip_spend))
     return (F.when(loyal & (sales > vip_spend), F.lit(vip))
-            .when(regular_when, F.lit(regular))
+            .when(loyal & (sales <= vip_spend), F.lit(regular))
             .otherwise(F.lit(new)))
 
 

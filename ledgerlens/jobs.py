@@ -5,13 +5,12 @@ Each job reads the tables it needs from ``tables_dir`` (a folder holding
 ``customer_updates.parquet``) and returns the lazy result of one analysis. Jobs that
 publish or store output write below the session's checkpoint folder.
 
-Parameters that would otherwise read the clock (``as_of``) default to ``DEFAULT_AS_OF``
-so results are repeatable; pass another date for a different reporting day.
+Reports and models look at the data as of a day, today unless ``as_of`` names another one.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from ledgerlens.operators.joins import with_customers, with_products
 from ledgerlens.operators.materialize import materialize
 from ledgerlens.plans import (
     approx,
+    audience,
     baskets,
     comparisons,
     customers,
@@ -31,10 +31,12 @@ from ledgerlens.plans import (
     refresh,
     reports,
     segments,
+    timelines,
     trends,
 )
 from ledgerlens.sources import publish as publishing
 from ledgerlens.streaming import jobs as streaming
+from ledgerlens.streaming import keyed
 from ledgerlens.sources.tables import (
     check_stored_columns,
     read_customer_updates,
@@ -45,10 +47,6 @@ from ledgerlens.sources.tables import (
     table_path,
 )
 
-# The reporting day used when none is given: the first day after the tables' order history.
-DEFAULT_AS_OF = date(2026, 1, 1)
-
-
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_fact_sales(spark, tables_dir)
 
@@ -220,12 +218,12 @@ def pareto_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.pareto_customers(_fact(spark, tables_dir))
 
 
-def rfm_scores(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return segments.rfm_scores(_fact(spark, tables_dir), as_of)
+def rfm_scores(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    return segments.rfm_scores(_fact(spark, tables_dir), as_of or date.today())
 
 
-def dormant_customers(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return segments.dormant_customers(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir), as_of)
+def dormant_customers(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    return segments.dormant_customers(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir), as_of or date.today())
 
 
 def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,19 +232,19 @@ def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------- reports
 
-def customer_report(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def customer_report(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
     """Publish the customer report as table and view ``report_customers``."""
     check_stored_columns(spark, tables_dir, "fact_sales", reports.CUSTOMER_REPORT_FACT_COLUMNS)
     check_stored_columns(spark, tables_dir, "dim_customers", reports.CUSTOMER_REPORT_DIM_COLUMNS)
-    df = reports.customer_report(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir), as_of)
+    df = reports.customer_report(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir), as_of or date.today())
     return publishing.publish(df, "report_customers")
 
 
-def product_report(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def product_report(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
     """Publish the product report as table and view ``report_products``."""
     check_stored_columns(spark, tables_dir, "fact_sales", reports.PRODUCT_REPORT_FACT_COLUMNS)
     check_stored_columns(spark, tables_dir, "dim_products", reports.PRODUCT_REPORT_DIM_COLUMNS)
-    df = reports.product_report(_fact(spark, tables_dir), read_dim_products(spark, tables_dir), as_of)
+    df = reports.product_report(_fact(spark, tables_dir), read_dim_products(spark, tables_dir), as_of or date.today())
     return publishing.publish(df, "report_products")
 
 
@@ -254,13 +252,16 @@ def customer_report_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.customer_report_monthly(_fact(spark, tables_dir))
 
 
-def customer_report_changes(spark: SparkSession, tables_dir: str, previous_as_of: date = date(2025, 12, 1),
-                            as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def customer_report_changes(spark: SparkSession, tables_dir: str, previous_as_of: date | None = None,
+                            as_of: date | None = None) -> DataFrame:
     """Publish the customer report as of two days and return the customers whose segment changed.
 
+    The days are the first of this month and of the month before, unless given.
     Each report has only the lines loaded before its day and is published under it, as
     ``report_customers_<yyyymmdd>``; publishing a day again leaves other days as they are.
     """
+    as_of = as_of or date.today().replace(day=1)
+    previous_as_of = previous_as_of or (as_of - timedelta(days=1)).replace(day=1)
     days = []
     for day in (previous_as_of, as_of):
         loaded = _fact(spark, tables_dir).where(F.col("loaded_at") < F.lit(day).cast("timestamp_ntz"))
@@ -278,8 +279,62 @@ def order_system_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publishing.publish(order_system.customer_report(lines, buyers), "order_system_report")
 
 
+def order_system_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend, performance and product analyses of the order system's sales, to the cent.
+
+    Publishes the cumulative sales as ``order_system_cumulative_sales``, the product report as
+    ``order_system_products`` and the yearly performance by product name, which is returned, as
+    ``order_system_performance``.
+    """
+    source = lambda name: spark.read.parquet(table_path(tables_dir, name))
+    lines = publishing.publish(order_system.sales_lines(source("lineitem"), source("orders")), "order_system_sales")
+    parts = order_system.products(source("part"))
+    publishing.publish(trends.cumulative_sales(lines), "order_system_cumulative_sales")
+    numbered = lines.withColumn("order_number", F.col("order_number").cast("string"))
+    publishing.publish(reports.product_report(numbered, parts, date.today()), "order_system_products")
+    return publishing.publish(comparisons.yearly_performance(with_products(lines, parts)), "order_system_performance")
+
+
+def discount_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_system.discount_response(spark.read.parquet(table_path(tables_dir, "lineitem")))
+
+
 # ---------------------------------------------------------------------------- behaviour
 
+def matched_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.matched_returns(_fact(spark, tables_dir))
+
+
+def open_orders_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.open_orders_by_day(_fact(spark, tables_dir))
+
+
+def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.conversion_funnel(read_table(spark, tables_dir, "events"))
+
+
+def customer_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored summaries of each day's customers, with those of newly loaded lines added.
+
+    Only lines loaded since the last call are read. Late lines for an old day add a second summary of that day;
+    summaries unite without counting anybody twice, so a repeated call changes no result.
+    """
+    name = f"customer_days_{crc32(tables_dir.rstrip('/').encode()):08x}"
+    known = publishing.appended(spark, name, f"{audience.SUMMARY}, loaded_until timestamp_ntz")
+    before = known.agg(F.max("loaded_until")).first()[0]
+    lines = _fact(spark, tables_dir)
+    newest = lines.agg(F.max("loaded_at")).first()[0]
+    if newest is not None and (before is None or newest > before):
+        new = lines if before is None else lines.where(F.col("loaded_at") > F.lit(before))
+        publishing.append(audience.summarise_days(new.where(F.col("loaded_at") <= F.lit(newest))).withColumn("loaded_until", F.lit(newest)), name)
+    return publishing.appended(spark, name, audience.SUMMARY)
+
+
+def customers_in_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated customers between, and in both of, all pairs of quarters, from the stored summaries of days."""
+    return audience.customers_by_quarters(customer_days(spark, tables_dir))
+
+
 def customer_purchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.event_gaps(_fact(spark, tables_dir), "customer_key")
 
@@ -312,9 +367,9 @@ def possible_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFr
     return customers.possible_duplicate_customers(read_dim_customers(spark, tables_dir))
 
 
-def age_group_sales(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def age_group_sales(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
     return customers.age_group_sales(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir),
-                                     read_dim_products(spark, tables_dir), as_of)
+                                     read_dim_products(spark, tables_dir), as_of or date.today())
 
 
 def product_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -436,38 +491,50 @@ def stream_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming.stream_sales_by_month(spark, tables_dir)
 
 
-def stream_customer_report(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return streaming.stream_customer_report(spark, tables_dir, as_of)
+def stream_customer_report(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    return streaming.stream_customer_report(spark, tables_dir, as_of or date.today())
 
 
 def stream_load_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streaming.stream_load_volume(spark, tables_dir)
 
 
+def stream_sales_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keyed.stream_sales_dedup(spark, tables_dir)
+
+
+def stream_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keyed.stream_visits(spark, tables_dir)
+
+
+def stream_dormant_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keyed.stream_dormant_customers(spark, tables_dir)
+
+
 # ---------------------------------------------------------------------------- refresh and models
 
-def analytics_refresh(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def analytics_refresh(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
     """Republish the nine standard analyses; returns rows written per analysis."""
     return refresh.refresh_analyses(spark, _fact(spark, tables_dir), read_dim_customers(spark, tables_dir),
-                                    read_dim_products(spark, tables_dir), as_of)
+                                    read_dim_products(spark, tables_dir), as_of or date.today())
 
 
-def customer_clusters(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return models.customer_clusters(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir), as_of)
+def customer_clusters(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    return models.customer_clusters(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir), as_of or date.today())
 
 
-def churn_model(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return models.churn_scores(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir), as_of)
+def churn_model(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    return models.churn_scores(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir), as_of or date.today())
 
 
-def customer_value_model(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return models.customer_value(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir), as_of)
+def customer_value_model(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    return models.customer_value(_fact(spark, tables_dir), read_dim_customers(spark, tables_dir), as_of or date.today())
 
 
-def customer_lifetime_value(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def customer_lifetime_value(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
     """Expected spend per customer; table ``customer_lifetime_value_check`` tells how the year before was met."""
-    publishing.publish(models.check_lifetime_value(_fact(spark, tables_dir), as_of), "customer_lifetime_value_check")
-    return models.lifetime_value(_fact(spark, tables_dir), as_of)
+    publishing.publish(models.check_lifetime_value(_fact(spark, tables_dir), as_of or date.today()), "customer_lifetime_value_check")
+    return models.lifetime_value(_fact(spark, tables_dir), as_of or date.today())
 
 
 def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

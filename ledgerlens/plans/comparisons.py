@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import int_div, percent_text, safe_ratio, sign_label, year_of
+from ledgerlens.functions import MONEY, has_cents, percent_text, ratio, safe_ratio, sign_label, year_of
 from ledgerlens.operators.joins import with_products
 from ledgerlens.operators.ranking import grand_total
 
@@ -25,29 +25,32 @@ def yearly_performance(lines: DataFrame, by: str = "product_name", measure: str
     """Each series' yearly measure against its own all-year mean and its previous year.
 
     ``lines`` are order lines already joined to the dimension that holds ``by``; lines
-    with a null ``by`` form one series. Only dated lines count. The average is the integer
-    mean of the series' non-null yearly values over *all* its years; the previous value is
+    with a null ``by`` form one series. Only dated lines count. The average is the
+    mean of the series' non-null yearly values over *all* its years, a whole number unless sales
+    have cents; the previous value is
     the previous row by year, which is an older year when a year had no lines.
     Output columns are named ``current_<measure>``, ``avg_<measure>``, ``py_<measure>``.
     """
     if measure not in _MEASURES:
         raise ValueError(f"measure must be one of {sorted(_MEASURES)}")
     cur, avg, prev = f"current_{measure}", f"avg_{measure}", f"py_{measure}"
+    cents = measure == "sales" and has_cents(lines)
+    kind = MONEY if cents else "long"
     yearly = (lines.where(F.col("order_date").isNotNull())
               .groupBy(year_of("order_date").alias("order_year"), F.col(by))
-              .agg(_MEASURES[measure]().cast("long").alias(cur)))
+              .agg(_MEASURES[measure]().cast(kind).alias(cur)))
     whole = Window.partitionBy(by)
     ordered = Window.partitionBy(by).orderBy("order_year")
     with_ctx = yearly.select(
         "order_year", by, cur,
-        int_div(F.sum(cur).over(whole), F.count(cur).over(whole)).alias(avg),
+        ratio(F.sum(cur).over(whole), F.count(cur).over(whole), cents).alias(avg),
         F.lag(cur).over(ordered).alias(prev))
     return (with_ctx.select(
         "order_year", by, cur, avg,
-        (F.col(cur) - F.col(avg)).alias("diff_avg"),
+        (F.col(cur) - F.col(avg)).cast(kind).alias("diff_avg"),
         sign_label(F.col(cur) - F.col(avg), "above average", "below average", "avg").alias("avg_change"),
         prev,
-        (F.col(cur) - F.col(prev)).alias("diff_py"),
+        (F.col(cur) - F.col(prev)).cast(kind).alias("diff_py"),
         sign_label(F.col(cur) - F.col(prev), "increase", "decrease", "no change").alias("py_change"))
         .orderBy(F.col(by).asc_nulls_first(), "order_year"))
 

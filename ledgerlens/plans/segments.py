@@ -235,7 +235,7 @@ def segment_migration(sales: DataFrame, min_months: int = 12, vip_spend: int = 5
         F.sum("year_sales").over(upto).alias("spend"),
         F.lead("year").over(w).alias("next_year"))
     seg = customer_segment(month_boundaries("first_order", "last_order"), "spend", min_months=min_months,
-                           vip_spend=vip_spend, labels=SEGMENT_LABELS, unknown_spend_is_regular=True)
+                           vip_spend=vip_spend, labels=SEGMENT_LABELS)
     last_year = yearly.select(F.max("year")).scalar()
     held = cumulative.select(
         "customer_key", seg.alias("segment"),
@@ -255,17 +255,16 @@ def segment_migration(sales: DataFrame, min_months: int = 12, vip_spend: int = 5
 # ---------------------------------------------------------------------------- reference SQL
 # Plain SQL statements of the same results over views named after the input tables, used
 # by the tests to check the DataFrame plans with an independent engine (DuckDB dialect).
-# Statements that need a reporting day use 2026-01-01, the jobs' default.
+# Statements that need a reporting day use 2026-01-01.
 
 def _band_sql(cost: str) -> str:
     return (f"CASE WHEN {cost} < 100 THEN 'below 100' WHEN {cost} BETWEEN 100 AND 500 THEN '100-500' "
             f"WHEN {cost} > 500 AND {cost} <= 1000 THEN '500-1000' ELSE 'above 1000' END")
 
 
-def _segment_sql(lifespan: str, spend: str, unknown_spend_is_regular: bool) -> str:
-    regular = "" if unknown_spend_is_regular else f" AND {spend} <= 5000"
+def _segment_sql(lifespan: str, spend: str) -> str:
     return (f"CASE WHEN {lifespan} >= 12 AND {spend} > 5000 THEN 'VIP' "
-            f"WHEN {lifespan} >= 12{regular} THEN 'Regular' ELSE 'New' END")
+            f"WHEN {lifespan} >= 12 AND {spend} <= 5000 THEN 'Regular' ELSE 'New' END")
 
 
 PRODUCT_COST_SEGMENTS_SQL = f"""
@@ -323,7 +322,7 @@ WITH s AS (
   SELECT c.customer_key, sum(f.sales_amount) AS total_sales,
          date_diff('month', min(f.order_date), max(f.order_date)) AS lifespan
   FROM fact_sales f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key GROUP BY 1)
-SELECT {_segment_sql("lifespan", "total_sales", False)} AS customer_segment,
+SELECT {_segment_sql("lifespan", "total_sales")} AS customer_segment,
        count(customer_key) AS total_customers
 FROM s GROUP BY 1 ORDER BY total_customers DESC, customer_segment
 """
@@ -397,7 +396,7 @@ s AS (
   SELECT yrs.y, d.customer_key, date_diff('month', min(d.order_date), max(d.order_date)) AS lifespan,
          sum(d.sales_amount) AS spend
   FROM yrs JOIN d ON year(d.order_date) <= yrs.y GROUP BY 1, 2),
-seg AS (SELECT y, customer_key, {_segment_sql("lifespan", "spend", True)} AS segment FROM s)
+seg AS (SELECT y, customer_key, {_segment_sql("lifespan", "spend")} AS segment FROM s)
 SELECT CAST(b.y AS BIGINT) AS year, a.segment AS from_segment, b.segment AS to_segment, count(*) AS customers
 FROM seg a JOIN seg b ON a.customer_key = b.customer_key AND a.y = b.y - 1
 GROUP BY 1, 2, 3 ORDER BY 1, 2, 3

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import (
     days_between,
-    int_div,
-    int_mean,
+    has_cents,
+    mean,
     month_start,
     period_start,
+    ratio,
     safe_ratio,
     year_of,
 )
@@ -56,16 +57,18 @@ def daily_sales(sales: DataFrame) -> DataFrame:
 def cumulative_sales(sales: DataFrame, reset: str | None = "year") -> DataFrame:
     """Monthly sales with a running total and a running mean of the monthly mean sale.
 
-    ``average_sales`` is the month's integer mean sale (truncated toward zero);
-    ``rolling_average`` is the integer mean of those monthly means, each month weighing one.
+    ``average_sales`` is the month's mean sale, ``rolling_average`` the mean of those monthly
+    means, each month weighing one. Means of whole amounts truncate toward zero; those of amounts
+    with cents are rounded to the cent.
     With ``reset="year"`` both running values restart each January; with ``reset=None``
     they run from the first month. The monthly table has one row per month, so the
     unpartitioned window of the all-time variant sorts a few hundred rows.
     """
+    cents = has_cents(sales)
     monthly = (sales.where(_dated())
                .groupBy(month_start("order_date").alias("order_date"))
                .agg(F.sum("sales_amount").alias("total_sales"),
-                    int_mean("sales_amount").alias("average_sales")))
+                    mean("sales_amount", cents).alias("average_sales")))
     if reset == "year":
         base = Window.partitionBy(F.year("order_date"))
     elif reset is None:
@@ -77,7 +80,7 @@ def cumulative_sales(sales: DataFrame, reset: str | None = "year") -> DataFrame:
             .select("order_date", "total_sales",
                     F.sum("total_sales").over(upto).alias("rolling_total_sales"),
                     "average_sales",
-                    int_div(F.sum("average_sales").over(upto), F.count("average_sales").over(upto))
+                    ratio(F.sum("average_sales").over(upto), F.count("average_sales").over(upto), cents)
                     .alias("rolling_average"))
             .orderBy("order_date"))
 

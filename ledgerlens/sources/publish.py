@@ -66,3 +66,13 @@ def publish(df: DataFrame, name: str, view: bool = True) -> DataFrame:
     if view:
         stored.createOrReplaceTempView(name)
     return stored
+
+
+def append(df: DataFrame, name: str) -> None:
+    """Add rows to table ``name``, which only ever grows."""
+    df.write.mode("append").parquet(f"{output_root(df.sparkSession)}/{name}/rows")
+
+
+def appended(spark: SparkSession, name: str, schema: str) -> DataFrame:
+    """All rows added to table ``name``; none if there are none yet."""
+    return read_if_stored(spark, f"{output_root(spark)}/{name}/rows", schema)

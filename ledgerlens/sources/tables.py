@@ -1,4 +1,4 @@
-"""The four input tables: declared schemas, readers and column checks.
+"""The input tables: declared schemas, readers and column checks.
 
 Every reader declares its schema instead of inferring it, so a malformed file fails at the
 scan and a streaming read can start without listing the data first. Readers only
@@ -61,11 +61,21 @@ CUSTOMER_UPDATES = T.StructType([
     T.StructField("birthdate", T.DateType()),
 ])
 
+EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
+
 SCHEMAS = {
     "fact_sales": FACT_SALES,
     "dim_customers": DIM_CUSTOMERS,
     "dim_products": DIM_PRODUCTS,
     "customer_updates": CUSTOMER_UPDATES,
+    "events": EVENTS,
 }
 
 
@@ -75,7 +85,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one of the four tables with its declared schema."""
+    """Read one of these tables with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
@@ -95,6 +105,10 @@ def read_customer_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "customer_updates")
 
 
+# Columns that may hold cents.
+MONEY_COLUMNS = {"sales_amount", "price", "cost"}
+
+
 class SchemaMismatch(ValueError):
     """An input lacks a required column or holds it with another type."""
 
@@ -102,8 +116,8 @@ class SchemaMismatch(ValueError):
 def require_columns(df: DataFrame, required: dict[str, T.DataType], what: str) -> None:
     """Check that ``df`` has each required column with an acceptable type; extras are ignored.
 
-    Integral columns accept any integral type and dates accept only ``date``, because the
-    analyses' integer arithmetic and calendar functions depend on them.
+    Integral columns accept any integral type, amounts of money decimals as well, and dates only
+    ``date``, because the analyses' arithmetic and calendar functions depend on them.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
     problems = []
@@ -111,7 +125,7 @@ def require_columns(df: DataFrame, required: dict[str, T.DataType], what: str) -
         got = fields.get(name)
         if got is None:
             problems.append(f"missing column {name}")
-        elif not _compatible(got, wanted):
+        elif not (_compatible(got, wanted) or name in MONEY_COLUMNS and isinstance(got, T.DecimalType)):
             problems.append(f"column {name} is {got.simpleString()}, expected {wanted.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))

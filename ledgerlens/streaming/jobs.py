@@ -31,13 +31,13 @@ from ledgerlens.sources.publish import read_if_stored
 from ledgerlens.sources.tables import FACT_SALES, read_dim_customers, read_fact_sales, table_path
 
 
-def stream_root(spark: SparkSession, job: str, tables_dir: str) -> str:
+def stream_root(spark: SparkSession, job: str, tables_dir: str, table: str = "fact_sales") -> str:
     """Stable folder of one job over one source: checkpoint and stored output live below it."""
-    tag = hashlib.sha1(table_path(tables_dir, "fact_sales").encode()).hexdigest()[:12]
+    tag = hashlib.sha1(table_path(tables_dir, table).encode()).hexdigest()[:12]
     return f"{checkpoint_dir(spark)}/streams/{job}-{tag}"
 
 
-def _as_glob(path: str) -> str:
+def as_glob(path: str) -> str:
     """The same path written as a glob (first letter of its last part as a one-letter class).
 
     A glob source path lets the file stream accept either a single Parquet file or a folder
@@ -52,17 +52,17 @@ def read_fact_stream(spark: SparkSession, tables_dir: str, files_per_batch: int
     reader = spark.readStream.schema(FACT_SALES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(_as_glob(table_path(tables_dir, "fact_sales")))
+    return reader.parquet(as_glob(table_path(tables_dir, "fact_sales")))
 
 
-def _run_to_end(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     """Wait until an available-now query has processed everything that was there at its start."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
 
 
-def _latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The newest snapshot below ``folder`` (sub-folders ``batch=<id>``)."""
     snaps = spark.read.parquet(folder)
     newest = snaps.select(F.max("batch")).scalar()
@@ -82,7 +82,7 @@ def ingest_fact_sales(spark: SparkSession, tables_dir: str, files_per_batch: int
              .trigger(availableNow=True)
              .queryName("fact_sales_ingest")
              .start(f"{root}/table"))
-    _run_to_end(query)
+    run_to_end(query)
     stored = spark.read.parquet(f"{root}/table")
     return stored.select(*[f.name for f in FACT_SALES.fields], "order_month")
 
@@ -132,7 +132,7 @@ def _sum_stream(spark: SparkSession, tables_dir: str, job: str, keys: str, prepa
              .trigger(availableNow=True)
              .queryName(job)
              .start())
-    _run_to_end(query)
+    run_to_end(query)
     return _stored_sums(spark, root, keys)
 
 
@@ -195,8 +195,8 @@ def stream_load_volume(spark: SparkSession, tables_dir: str, files_per_batch: in
              .trigger(availableNow=True)
              .queryName("stream_load_volume")
              .start())
-    _run_to_end(query)
-    return _latest_snapshot(spark, f"{root}/hourly").orderBy("window_start")
+    run_to_end(query)
+    return latest_snapshot(spark, f"{root}/hourly").orderBy("window_start")
 
 
 # ---------------------------------------------------------------------------- reference SQL

@@ -5,16 +5,19 @@ from __future__ import annotations
 import math
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("fact_sales", "dim_customers", "dim_products", "customer_updates", "lineitem", "orders", "customer")
+TABLES = ("fact_sales", "dim_customers", "dim_products", "customer_updates", "lineitem", "orders", "customer", "part", "events")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in TABLES:
+        if not Path(f"{tables_dir}/{name}.parquet").exists():
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     rel = con.sql(sql)
     cols = [c for c in rel.columns]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import contextlib
 import io
 import re
@@ -60,7 +62,7 @@ def test_customer_report_reads_only_needed_columns(spark, data_root):
     from ledgerlens.sources.tables import read_dim_customers, read_fact_sales
 
     d = f"{data_root}/sf0.001"
-    text = plan_text(reports.customer_report(read_fact_sales(spark, d), read_dim_customers(spark, d), jobs.DEFAULT_AS_OF))
+    text = plan_text(reports.customer_report(read_fact_sales(spark, d), read_dim_customers(spark, d), date(2026, 1, 1)))
     for schema in _fact_scans(text):
         assert "loaded_at" not in schema and "price" not in schema and "shipping_date" not in schema
     assert "IsNotNull(order_date)" in text

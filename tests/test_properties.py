@@ -35,8 +35,8 @@ def test_last_running_total_of_a_year_is_the_year(spark, tables_dir):
 
 def test_reports_hold_the_same_sales(spark, tables_dir):
     sales = read_fact_sales(spark, tables_dir)
-    c = reports.customer_report(sales, read_dim_customers(spark, tables_dir), jobs.DEFAULT_AS_OF)
-    p = reports.product_report(sales, read_dim_products(spark, tables_dir), jobs.DEFAULT_AS_OF)
+    c = reports.customer_report(sales, read_dim_customers(spark, tables_dir), date(2026, 1, 1))
+    p = reports.product_report(sales, read_dim_products(spark, tables_dir), date(2026, 1, 1))
     assert c.select(F.sum("total_sales")).first()[0] == p.select(F.sum("total_sales")).first()[0]
 
 

@@ -19,7 +19,7 @@ from ledgerlens.sources.tables import SchemaMismatch
 @pytest.fixture
 def tables(data_root, tmp_path):
     for name in ("fact_sales", "dim_customers", "dim_products", "customer_updates"):
-        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
     return tmp_path
 
 
@@ -53,7 +53,7 @@ def test_customer_report_figures(spark, tables):
     lines = pd.read_parquet(tables / "fact_sales.parquet").dropna(subset=["order_date", "customer_key"])
     known = pd.read_parquet(tables / "dim_customers.parquet").set_index("customer_key")
     by_customer = lines[lines["customer_key"].isin(known.index)].groupby("customer_key")
-    report = jobs.customer_report(spark, str(tables)).where("customer_key is not null").toPandas().set_index("customer_key").sort_index()
+    report = jobs.customer_report(spark, str(tables), date(2026, 1, 1)).where("customer_key is not null").toPandas().set_index("customer_key").sort_index()
     month = lambda days: pd.to_datetime(days).dt.year * 12 + pd.to_datetime(days).dt.month
     first, last = by_customer["order_date"].min(), by_customer["order_date"].max()
     expected = {
@@ -77,7 +77,7 @@ def test_ranks_are_exact_on_many_rows(spark, reuse):
 
 def test_customer_reports_of_two_days_stay_readable_and_show_segment_changes(spark, data_root):
     tables = f"{data_root}/sf0.001"
-    changes = {r["customer_key"]: r for r in jobs.customer_report_changes(spark, tables).collect()}
+    changes = {r["customer_key"]: r for r in jobs.customer_report_changes(spark, tables, date(2025, 12, 1), date(2026, 1, 1)).collect()}
     before, after = ({r["customer_key"]: r for r in published(spark, f"report_customers_{day}").collect()}
                      for day in ("20251201", "20260101"))
     moved = {k for k, r in after.items() if k is not None and (k not in before or before[k]["customer_segment"] != r["customer_segment"])}

@@ -21,6 +21,7 @@ from ledgerlens.streaming import jobs as streaming
 from tests.compare import assert_matches_sql, normalise
 
 PARTS = 4
+AS_OF = date(2026, 1, 1)
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +30,7 @@ def delivery(tmp_path_factory, data_root):
     source = f"{data_root}/odd"
     folder = tmp_path_factory.mktemp("delivered")
     for name in ("dim_customers", "dim_products", "customer_updates"):
-        shutil.copy(f"{source}/{name}.parquet", folder / f"{name}.parquet")
+        shutil.copyfile(f"{source}/{name}.parquet", folder / f"{name}.parquet")
     fact = folder / "fact_sales.parquet"
     fact.mkdir()
     staged = tmp_path_factory.mktemp("staged")
@@ -42,7 +43,7 @@ def delivery(tmp_path_factory, data_root):
 
     def deliver(parts):
         for i in parts:
-            shutil.copy(staged / f"part-{i}.parquet", fact / f"part-{i}.parquet")
+            shutil.copyfile(staged / f"part-{i}.parquet", fact / f"part-{i}.parquet")
 
     return str(folder), str(Path(source)), deliver
 
@@ -69,11 +70,9 @@ def test_monthly_trend_equals_batch(spark, delivery):
 
 
 def test_customer_report_equals_batch(spark, delivery):
-    from ledgerlens.jobs import DEFAULT_AS_OF
-
     folder, _, _ = delivery
-    out = _rounds(lambda d: streaming.stream_customer_report(spark, d, DEFAULT_AS_OF, files_per_batch=1), delivery)
-    assert normalise(out.collect()) == normalise(_batch_report(spark, folder, DEFAULT_AS_OF).collect())
+    out = _rounds(lambda d: streaming.stream_customer_report(spark, d, AS_OF, files_per_batch=1), delivery)
+    assert normalise(out.collect()) == normalise(_batch_report(spark, folder, AS_OF).collect())
 
 
 def _batch_report(spark, folder, as_of):
@@ -85,7 +84,7 @@ def test_customer_report_follows_the_day_and_the_dimension(spark, delivery, tmp_
     folder, _, deliver = delivery
     source = folder
     deliver(range(1, PARTS + 1))
-    shutil.copytree(folder, tmp_path / "t")
+    shutil.copytree(folder, tmp_path / "t", copy_function=shutil.copyfile)
     tables = str(tmp_path / "t")
     customers = pq.read_table(f"{source}/dim_customers.parquet")
     pq.write_table(customers.slice(0, len(customers) // 2), f"{tables}/dim_customers.parquet")
@@ -103,7 +102,7 @@ def test_monthly_trend_passes_batches_without_dates(spark, data_root, tmp_path):
     parts = {"dated": lines.where("order_date is not null"), "undated": lines.where("order_date is null"), "empty": lines.limit(0)}
     for name in ("undated", "empty", "dated", "undated", "empty"):
         for i, file in enumerate(Path(_written(parts[name], tmp_path)).glob("*.parquet")):
-            shutil.copy(file, fact / f"{name}-{len(list(fact.iterdir()))}-{i}.parquet")
+            shutil.copyfile(file, fact / f"{name}-{len(list(fact.iterdir()))}-{i}.parquet")
         out = streaming.stream_sales_by_month(spark, str(tmp_path))
     assert normalise(out.collect()) == normalise(trends.sales_trend(lines, "month").collect())
 
