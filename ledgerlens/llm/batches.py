@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +18,36 @@ _FOLD[65:91] += 32
 LOWER_ASCII = _FOLD.tobytes()
 
 
+_kept: dict[tuple, object] = {}
+_user: int | None = None
+
+
+def _task() -> int | None:
+    context = TaskContext.get()
+    return context.taskAttemptId() if context else None
+
+
+def kept[T](key: tuple, build: Callable[[], T]) -> T:
+    """What ``build`` gives, kept in this worker for further tasks of the same step.
+
+    A worker serves many steps. It drops tables and caches once a task reads texts (see ``slices``) that
+    hasn't asked for them, or asks for others.
+    """
+    global _user
+    _user = _task()
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = build()
+    return _kept[key]
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of ``column`` in each part come to about ``size`` bytes.
 
     A text is never cut: a longer one gets a part of its own.
     """
+    if _user != _task():
+        _kept.clear()
     pa.default_memory_pool().release_unused()  # a worker may have served other steps before
     for batch in batches:
         if not batch.num_rows:

@@ -17,7 +17,7 @@ WINDOW = 5
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 #: Measure -> least distance between upper quartile and limit, so that even texts aren't outliers.
-MEASURES = {"symbol_rate": 0.25, "repeat_rate": 0.1, "dup_line_rate": 0.3, "word_length": 4.0}
+MEASURES = {"symbol_rate": 0.25, "repeat_rate": 0.1, "dup_line_rate": 0.2, "word_length": 4.0}
 #: Quartile distances above the upper quartile that still count as ordinary.
 SPREAD = 6.0
 #: Documents a group needs for thresholds of its own.
@@ -64,19 +64,20 @@ def _repeated_words(words: Column) -> Column:
 
 
 def measure_documents(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the counts the rules use: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``.
+    """Add the counts the rules use: ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines`` with a word, ``n_dup_lines``, ``n_repeat_words``.
 
     Null has no words. Windows are compared by 64-bit hashes within one text.
     """
     value = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     lines = F.filter(F.split(value, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     counted = _bound(_words(value), lambda w: F.struct(F.size(w).alias("n"), _repeated_words(w).alias("repeated")))
-    return docs.withColumn("_words", counted).select(
+    return docs.withColumns({"_words": counted, "_lines": lines}).select(
         *(F.col(f"`{name}`") for name in docs.columns),
         F.col("_words.n").cast("bigint").alias("n_words"),
         F.length(F.translate(value, SPACES, "")).cast("bigint").alias("word_chars"),
         (F.length(value) - F.length(F.translate(value, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
-        _bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
+        F.size("_lines").cast("bigint").alias("n_lines"),
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
         F.col("_words.repeated").cast("bigint").alias("n_repeat_words"))
 
 
@@ -108,7 +109,7 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     rated = counts.withColumns({
         "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
         "symbol_rate": per_word("n_symbols"), "repeat_rate": per_word("n_repeat_words"),
-        "dup_line_rate": per_word("n_dup_lines"), "word_length": per_word("word_chars")})
+        "dup_line_rate": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)), "word_length": per_word("word_chars")})
     limits = stored(group_limits(rated.where(~F.col("base_failed"))), "quality-limits")
     if limits.count() < SMALL_GROUPS:
         limits = F.broadcast(limits)

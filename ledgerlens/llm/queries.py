@@ -48,7 +48,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unique_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the lines that an earlier document holds."""
     kept = line_dedup.drop_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 
 
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,13 +18,13 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
-from ledgerlens.llm.batches import only, ragged, slices, texts
+from ledgerlens.llm.batches import kept, only, ragged, slices, texts
 
 SPACE = "▁"
 #: No piece holds a space mark after another character, nor a line feed, so these runs never merge.
 UNIT = re.compile(rf"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
 #: Encoded units and piece pairs kept in a worker, about 250 bytes each; longer units are not kept.
-REMEMBERED, LONGEST = 400_000, 64
+REMEMBERED, LONGEST = 200_000, 64
 
 
 class PieceCodec(dict):
@@ -157,16 +157,6 @@ def _characters(run: bytearray) -> str:
     return "".join(text)
 
 
-_codecs: dict[bytes, PieceCodec] = {}
-
-
-def _codec(model: bytes) -> PieceCodec:
-    if model not in _codecs:
-        _codecs.clear()
-        _codecs[model] = PieceCodec(model)
-    return _codecs[model]
-
-
 def encode_documents(docs: DataFrame, model_file: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Encode every text and decode it again: ``key``, ``ids`` (array of int), ``decoded``.
 
@@ -179,7 +169,7 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text", key:
     kind = docs.schema[key].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model.value)
+        codec = kept(("piece codec", model.value), lambda: PieceCodec(model.value))
         for batch in slices(batches, text):
             ids = [codec.encode(value) for value in texts(batch, text)]
             decoded = pa.array([codec.decode(value) for value in ids], pa.string())

@@ -20,7 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.batches import only, slices, texts
+from ledgerlens.llm.batches import kept, only, slices, texts
+from ledgerlens.llm.byte_level import ids_follow_merges, token_bytes
 
 #: Ids packed together; documents are never split over blocks, so a longer one makes a longer block.
 BLOCK_IDS = 8 << 20
@@ -45,13 +46,8 @@ class ByteLevelIds:
     def __init__(self, tokenizer: str):
         self.full = Tokenizer.from_str(tokenizer)
         config = json.loads(tokenizer)
-        vocabulary = config["model"]["vocab"]
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in the file
-        others = [b for b in range(256) if b not in printable]
-        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items()}
-        merges = ["".join(m.split(" ") if isinstance(m, str) else m) for m in config["model"]["merges"]]
-        if [vocabulary[m] for m in merges] != list(range(256, 256 + len(merges))):
+        ranks = {token_bytes(token): i for token, i in config["model"]["vocab"].items()}
+        if not ids_follow_merges(config["model"]):
             raise ValueError("the tokenizer's ids don't follow its merges")
         special = {token["content"]: token["id"] for token in config["added_tokens"]}
         self.fast = tiktoken.Encoding("ids", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
@@ -63,16 +59,6 @@ class ByteLevelIds:
             return self.full.encode(text, add_special_tokens=False).ids
 
 
-_tokenizers: dict[str, ByteLevelIds] = {}
-
-
-def _ids_of(tokenizer: str) -> ByteLevelIds:
-    if tokenizer not in _tokenizers:
-        _tokenizers.clear()
-        _tokenizers[tokenizer] = ByteLevelIds(tokenizer)
-    return _tokenizers[tokenizer]
-
-
 # --- packing ---------------------------------------------------------------------------------
 
 
@@ -187,7 +173,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
     names = ["key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, sequences = _ids_of(tokenizer.value), TaskContext.get().partitionId() << 40
+        coder = kept(("byte-level ids", tokenizer.value), lambda: ByteLevelIds(tokenizer.value))
+        sequences = TaskContext.get().partitionId() << 40
         keys: list[pa.Array] = []
         ids: list[np.ndarray] = []
         n_ids = 0

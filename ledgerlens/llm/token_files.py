@@ -8,6 +8,7 @@ decoded independently of one another, here many at a time.
 
 from __future__ import annotations
 
+import json
 from array import array
 from collections.abc import Iterator
 from unicodedata import is_normalized
@@ -15,12 +16,14 @@ from unicodedata import is_normalized
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer
 
-from ledgerlens.llm.batches import LOWER_ASCII, only, ragged, slices, texts
+from ledgerlens.llm.batches import LOWER_ASCII, kept, only, ragged, slices, texts
+from ledgerlens.llm.byte_level import ids_follow_merges, token_bytes
 from ledgerlens.llm.storage import stored
 
 #: Bits of the longest code; 2**LONGEST must exceed the vocabulary.
@@ -144,7 +147,8 @@ class WordIds(dict):
 
     The tokenizer drops white space, lower-cases, and never joins letters with punctuation that
     follows them. So a word's ids don't depend on its neighbours, and those of letters with
-    punctuation behind are the ids of both parts.
+    punctuation behind are the ids of both parts. Letters alone go through a faster library, with ids as ranks
+    of merges and a zero byte in place of the mark for the end of a word.
     """
 
     #: Punctuation that may be cut off; an apostrophe can begin a token together with letters.
@@ -153,9 +157,11 @@ class WordIds(dict):
     def __init__(self, tokenizer: str):
         super().__init__()
         self.full = Tokenizer.from_str(tokenizer)
-        self.letters = Tokenizer.from_str(tokenizer)  # for letters that normalising leaves as they are
-        self.letters.normalizer = normalizers.Sequence([])
-        self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        model = json.loads(tokenizer)["model"]
+        if not ids_follow_merges(model):
+            raise ValueError("the tokenizer's ids don't follow its merges")
+        ranks = {token_bytes(token.removesuffix("</w>")) + bytes(token.endswith("</w>")): i for token, i in model["vocab"].items()}
+        self.letters = tiktoken.Encoding("letters", pat_str="[^\0]+\0", mergeable_ranks=ranks, special_tokens={})
         vocabulary = self.full.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -176,9 +182,9 @@ class WordIds(dict):
         found = self.full.encode_batch_fast([word.decode() for word in whole], add_special_tokens=False)
         self.update((word, array("I", e.ids).tobytes()) for word, e in zip(whole, found))
         new = [text for text in letters if text.encode() not in self]
-        groups = [new[i : i + 200] for i in range(0, len(new), 200)]
-        for group, found in zip(groups, self.letters.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
-            ids = np.array(found.ids, np.uint32)
+        for at in range(0, len(new), 10_000):
+            group = new[at : at + 10_000]
+            ids = np.array(self.letters.encode_ordinary("\0".join([*group, ""])), np.uint32)
             ends = ((np.flatnonzero(self.closes[ids]) + 1) * 4).tolist()  # each word ends with a closing id
             flat = ids.tobytes()
             self.update((text.encode(), flat[a:b]) for text, a, b in zip(group, [0, *ends], ends))
@@ -189,22 +195,14 @@ class WordIds(dict):
         # in lower case, text that only looks like a special token would become one
         split = [(d if b"<|" in d else d.translate(LOWER_ASCII)).split() for d in documents]
         if len(self) > REMEMBERED:
+            recent = {word: self[word] for word in set().union(*split) if word in self}
             self.clear()
+            self.update(recent)
         if missing := set().union(*split).difference(self):
             self.learn(missing)
         return [b"".join([self[word] for word in words]) for words in split]
 
 
-_words: dict[str, WordIds] = {}
-
-
-def _word_ids(tokenizer: str) -> WordIds:
-    if tokenizer not in _words:
-        _words.clear()
-        _words[tokenizer] = WordIds(tokenizer)
-    return _words[tokenizer]
-
-
 # --- files -----------------------------------------------------------------------------------
 
 
@@ -212,7 +210,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     """Encode every text, end it with ``end_id``, and write the coded ids below ``folder``.
 
     Null counts as an empty text, which has only the end id. Documents are ordered by ``key``,
-    null first; repeated keys stay repeated, in the order of their coded ids. Only the calling
+    null first; repeated keys stay repeated, in the order of their ids. Only the calling
     process reads ``tokenizer_file``.
     """
     spark = docs.sparkSession
@@ -225,7 +223,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     kind = docs.schema[key].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(shared.value)
+        words = kept(("word ids", shared.value), lambda: WordIds(shared.value))
         for batch in slices(batches, text):
             ids = words.encode([value.encode() for value in texts(batch, text)])
             packed = [np.frombuffer(value + end, np.uint32).astype(small).tobytes() for value in ids]
@@ -248,24 +246,19 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     codes = canonical_codes(lengths)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
         for batch in slices(batches, "ids", 1 << 18):
             values = [np.frombuffer(value, small) for value in batch.column("ids").to_pylist()]
             sizes = np.array([len(value) for value in values], np.int64)
             bits, marks = pack(np.concatenate(values), sizes, lengths, codes)
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes), pa.array(bits, pa.binary()), ragged(marks, pa.int32())], ["key", "n_tokens", "bits", "marks"])
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            sizes = batch.column("n_tokens").to_numpy()
             offsets = before + np.cumsum(sizes) - sizes
             before += int(sizes.sum())
-            extra = [pa.array(np.full(batch.num_rows, part), pa.int32()), pa.array(offsets, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *extra], [*batch.schema.names, "part", "offset"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), pa.array(sizes), pa.array(bits, pa.binary()), ragged(marks, pa.int32()), pa.array(np.full(batch.num_rows, part), pa.int32()), pa.array(offsets)],
+                ["key", "n_tokens", "bits", "marks", "part", "offset"])
 
-    fields = f"key {kind}, n_tokens bigint, bits binary, marks array<int>"
-    coded = ids.mapInArrow(code, fields).repartitionByRange("key").sortWithinPartitions("key", "bits")
-    coded.mapInArrow(place, f"{fields}, part int, offset bigint").write.option("compression", "lz4").parquet(f"{folder}/documents")
+    in_order = ids.repartitionByRange("key").sortWithinPartitions("key", "ids")
+    in_order.mapInArrow(code, f"key {kind}, n_tokens bigint, bits binary, marks array<int>, part int, offset bigint").write.option("compression", "lz4").parquet(f"{folder}/documents")
     code_table = pd.DataFrame({"id": np.flatnonzero(lengths), "length": lengths[lengths > 0].astype(np.int32)})
     spark.createDataFrame(code_table, "id int, length int").coalesce(1).write.parquet(f"{folder}/code")
 

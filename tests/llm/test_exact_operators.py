@@ -82,6 +82,15 @@ def test_quality_limits_follow_the_group(spark):
     assert [i for i, k in kept.items() if not k] == [600]
 
 
+def test_repeated_lines_make_an_outlier(spark):
+    """Invented documents of a source with long lines: one of them has the same few lines again and again."""
+    line = lambda i: " ".join(f"w{i * 7 + k}" for k in range(4))
+    rows = [(i, "\n".join(line(i * 20 + k) for k in range(20)), "en", "web") for i in range(300)]
+    rows.append((300, "\n".join([*(line(9000 + k) for k in range(14)), *(line(9000 + k) for k in range(14))]), "en", "web"))
+    found = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert [r["doc_id"] for r in found.where("not kept").collect()] == [300]
+
+
 def plain_lines(docs):
     key = lambda line: "".join(c.lower() if "A" <= c <= "Z" else c for c in line.strip(" \t\n\x0b\x0c\r"))
     order = lambda i: (i is None, i or 0)
@@ -104,6 +113,13 @@ def test_repeated_lines_go(odd_docs, batches):
     assert rows_of(found) == sorted(plain_lines(pairs(odd_docs)), key=repr)
 
 
+def test_null_texts_have_the_hash_of_an_empty_one(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.unique_lines(spark, str(tmp_path))
+    want = sorted(((i, n, d, sha256(t.encode()).hexdigest()) for i, n, d, t in plain_lines(pairs(odd_docs))), key=repr)
+    assert rows_of(found) == want
+
+
 def test_repeated_lines_of_tables(spark, no_docs, tables):
     docs = pairs(spark.read.parquet(f"{tables}/documents.parquet"))
     want = sorted(((i, n, d, sha256(t.encode()).hexdigest()) for i, n, d, t in plain_lines(docs)), key=repr)
