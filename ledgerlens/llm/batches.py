@@ -57,6 +57,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(edges, edges[1:]):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()  # it may idle from now on
 
 
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
@@ -87,12 +88,15 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to n - 1, modulo 2**64; kept for the next call."""
+    """``base`` to the powers 0 to n - 1, modulo 2**64; kept for the next call unless there are unusually many."""
+    usual = SLICE_BYTES + (1 << 16)
     known = _powers.get(base)
     if known is None or len(known) < n:
-        known = np.full(max(n, SLICE_BYTES + (1 << 16)), base, np.uint64)
+        known = np.full(max(n, usual), base, np.uint64)
         known[0] = 1
-        known = _powers[base] = np.cumprod(known, dtype=np.uint64)
+        known = np.cumprod(known, dtype=np.uint64)
+        if n <= usual:
+            _powers[base] = known
     return known[:n]
 
 
