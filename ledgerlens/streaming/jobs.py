@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions import days_between, month_start
-from ledgerlens.plans.reports import customer_report
+from ledgerlens.plans.reports import customer_kpis, describe_customers
 from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources.publish import read_if_stored
 from ledgerlens.sources.tables import FACT_SALES, read_dim_customers, read_fact_sales, table_path
@@ -151,20 +151,62 @@ def stream_sales_by_month(spark: SparkSession, tables_dir: str, files_per_batch:
             .orderBy("order_date"))
 
 
+LINES = "customer_key bigint, order_number string, product_key bigint, order_date date"
+FIGURES = ("customer_key bigint, total_orders bigint, total_sales bigint, total_quantity bigint, total_products bigint, "
+           "last_order_date date, first_order_date date")
+
+
+def _stored_figures(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """The latest stored row of each customer, of batches before ``before`` if given."""
+    rows = read_if_stored(spark, f"{root}/customers", f"{FIGURES}, batch bigint")
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+    complete = rows.where(F.col("batch") % FOLD_EVERY == FOLD_EVERY - 1).agg(F.max("batch")).first()[0]
+    rows = rows.where(F.col("batch") >= (complete or 0))
+    latest = rows.groupBy("customer_key").agg(F.max_by(F.struct("*"), "batch").alias("row"))
+    return latest.select("row.*").drop("batch")
+
+
+def _keep_figures(lines: DataFrame, batch_id: int, root: str) -> None:
+    """Work out the customers whose lines arrived anew, and store their rows.
+
+    Every ``FOLD_EVERY`` batches the rows of all customers are stored together, so reading starts there.
+    """
+    spark = lines.sparkSession
+    _keep_sums(lines, batch_id, root, LINES)
+    arrived = lines.select(F.col("customer_key").alias("key")).where("key is not null").distinct()
+    theirs = _stored_sums(spark, root, LINES).join(arrived, F.col("customer_key") == F.col("key"), "left_semi")
+    rows = customer_kpis(theirs)
+    if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+        others = _stored_figures(spark, root, batch_id).join(arrived, F.col("customer_key") == F.col("key"), "left_anti")
+        rows = rows.unionByName(others)
+    rows.write.mode("overwrite").parquet(f"{root}/customers/batch={batch_id}")
+
+
 def stream_customer_report(spark: SparkSession, tables_dir: str, as_of: date,
                            files_per_batch: int | None = None) -> DataFrame:
-    """Keep what the customer report needs current, and return the report as of ``as_of``.
+    """Keep a stored row per customer current, and return the customer report as of ``as_of``.
 
-    A batch is reduced to one row per customer, order, product and day, stored under the key the
-    lines carry, without reading what is already stored. Ages, recency and the match
-    with the dimension are worked out on reading. So the report follows changed customer data, and
-    lines that came before their customer find them later.
+    A batch is reduced to one row per customer, order, product and day, kept for exact distinct
+    counts. Then only the customers whose lines arrived get a new stored row. Ages, recency and the
+    match with the dimension are left to reading, so the report follows changed customer data, and lines that
+    came before their customer find them later. Lines of unknown customers make up one row,
+    counted from their kept lines.
     """
-    sums = _sum_stream(
-        spark, tables_dir, "stream_customer_report",
-        "customer_key bigint, order_number string, product_key bigint, order_date date",
-        lambda lines: lines.where(F.col("order_date").isNotNull()), files_per_batch)
-    return customer_report(sums, read_dim_customers(spark, tables_dir), as_of)
+    root = stream_root(spark, "stream_customer_report", tables_dir)
+    query = (read_fact_stream(spark, tables_dir, files_per_batch).writeStream
+             .foreachBatch(lambda batch, batch_id: _keep_figures(batch.where(F.col("order_date").isNotNull()), batch_id, root))
+             .option("checkpointLocation", f"{root}/checkpoint")
+             .trigger(availableNow=True)
+             .queryName("stream_customer_report")
+             .start())
+    run_to_end(query)
+    customers = read_dim_customers(spark, tables_dir)
+    keys = customers.select(F.col("customer_key").alias("key"))
+    is_known = F.col("customer_key") == F.col("key")
+    unknown = _stored_sums(spark, root, LINES).join(keys, is_known, "left_anti").withColumn("customer_key", F.lit(None).cast("bigint"))
+    figures = _stored_figures(spark, root).join(keys, is_known, "left_semi").unionByName(customer_kpis(unknown))
+    return describe_customers(figures, customers, as_of)
 
 
 # ---------------------------------------------------------------------------- hourly load volume

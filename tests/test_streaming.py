@@ -95,6 +95,19 @@ def test_customer_report_follows_the_day_and_the_dimension(spark, delivery, tmp_
     assert normalise(out.collect()) == normalise(_batch_report(spark, tables, date(2030, 5, 1)).collect())
 
 
+def test_only_customers_with_new_lines_are_stored_again(spark, data_root, tmp_path):
+    lines = read_fact_sales(spark, f"{data_root}/sf0.001")
+    (tmp_path / "fact_sales.parquet").mkdir()
+    shutil.copyfile(f"{data_root}/sf0.001/dim_customers.parquet", tmp_path / "dim_customers.parquet")
+    for name, part in (("all", lines), ("one", lines.where("customer_key = 7").limit(3))):
+        file = next(Path(_written(part, tmp_path)).glob("*.parquet"))
+        shutil.copyfile(file, tmp_path / "fact_sales.parquet" / f"{name}.parquet")
+        out = streaming.stream_customer_report(spark, str(tmp_path), AS_OF)
+    root = streaming.stream_root(spark, "stream_customer_report", str(tmp_path))
+    assert [r["customer_key"] for r in spark.read.parquet(f"{root}/customers/batch=1").collect()] == [7]
+    assert normalise(out.collect()) == normalise(_batch_report(spark, str(tmp_path), AS_OF).collect())
+
+
 def test_monthly_trend_passes_batches_without_dates(spark, data_root, tmp_path):
     fact = tmp_path / "fact_sales.parquet"
     fact.mkdir()
