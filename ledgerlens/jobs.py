@@ -427,8 +427,7 @@ def orphan_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    names = ["fact_sales", "dim_customers", "dim_products", "customer_updates"]
-    return quality.column_profile({n: read_table(spark, tables_dir, n) for n in names})
+    return quality.column_profile({name: read_table(spark, tables_dir, name) for name in quality.PROFILED})
 
 
 def price_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ customers), so only that per-key result is joined to the dimension keys.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,8 @@ from ledgerlens.functions import safe_ratio, year_of
 
 FACT_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date",
                 "sales_amount", "quantity", "price", "loaded_at"]
+#: Tables that are profiled together.
+PROFILED = ("fact_sales", "dim_customers", "dim_products", "customer_updates")
 LINE_COLUMNS = [c for c in FACT_COLUMNS if c != "loaded_at"]
 
 
@@ -85,86 +89,20 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-
-
-_DAY_MICROS = 86_400_000_000
-
-
-def _local_micros(c: Column) -> Column:
-    """Microseconds of a ``timestamp_ntz`` since 1970-01-01 00:00, from its own fields (no time zone)."""
-    seconds = F.hour(c) * 3600 + F.minute(c) * 60
-    fraction = (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
-    return F.unix_date(F.to_date(c)).cast("long") * _DAY_MICROS + seconds.cast("long") * 1_000_000 + fraction
-
-
-def _from_local_micros(n: Column) -> Column:
-    rem = F.pmod(n, F.lit(_DAY_MICROS))
-    day = F.date_from_unix_date(((n - rem) / _DAY_MICROS).cast("int"))
-    second = (rem % 60_000_000).cast("decimal(16,0)") / 1_000_000
-    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), (rem / 3_600_000_000).cast("int"),
-                                ((rem % 3_600_000_000) / 60_000_000).cast("int"), second.cast("decimal(8,6)"))
-
-
-def _cell(f: T.StructField) -> Column:
-    """(column, text, number) for one value: integers, dates (as day numbers) and timestamps
-    (as microsecond numbers) go in the numeric slot, strings in the text slot."""
-    c = F.col(f.name)
-    if isinstance(f.dataType, _INTEGRAL):
-        text, num = F.lit(None).cast("string"), c.cast("long")
-    elif isinstance(f.dataType, T.DateType):
-        text, num = F.lit(None).cast("string"), F.unix_date(c).cast("long")
-    elif isinstance(f.dataType, T.TimestampNTZType):
-        text, num = F.lit(None).cast("string"), _local_micros(c)
-    elif isinstance(f.dataType, T.TimestampType):
-        text, num = F.lit(None).cast("string"), F.unix_micros(c)
-    else:
-        text, num = _as_text(c, f.dataType), F.lit(None).cast("long")
-    return F.struct(F.lit(f.name).alias("column_name"), text.alias("text"), num.alias("num"))
-
-
-def _render(num: Column, text: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.DateType):
-        return F.date_format(F.date_from_unix_date(num.cast("int")), "yyyy-MM-dd")
-    if isinstance(dtype, T.TimestampNTZType):
-        return _as_text(_from_local_micros(num), dtype)
-    if isinstance(dtype, T.TimestampType):
-        return _as_text(F.timestamp_micros(num), dtype)
-    if isinstance(dtype, _INTEGRAL):
-        return num.cast("string")
-    return text
-
-
 def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, nulls, distinct values, minimum and maximum of every column, one row per column.
 
-    The table is unpivoted once into (column, text, number) cells and aggregated in two
-    steps: first per distinct cell, which partial aggregation collapses inside each task,
-    then per column. Distinct values are the non-null groups of the first step, so a
-    table's distinct counts cost one shuffle rather than one expanded copy of the table
-    per column. Integers, dates and timestamps compare as numbers, strings by code point;
-    only each column's extremes are formatted.
+    Each column is aggregated on its own, so its scan reads nothing else, and equal values are
+    merged inside each task before they are shuffled. Extremes follow the column's own order.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    long_form = df.select(F.explode(F.array(*[_cell(f) for f in df.schema.fields])).alias("c")).select("c.*")
-    per_value = long_form.groupBy("column_name", "text", "num").agg(F.count(F.lit(1)).alias("n"))
-    known = F.col("text").isNotNull() | F.col("num").isNotNull()
-    stats = (per_value.groupBy("column_name")
-             .agg(F.sum("n").alias("row_count"),
-                  F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("null_count"),
-                  F.count(F.when(known, 1)).alias("distinct_count"),
-                  F.min("text").alias("__min_text"), F.max("text").alias("__max_text"),
-                  F.min("num").alias("__min_num"), F.max("num").alias("__max_num")))
-    min_value = F.lit(None).cast("string")
-    max_value = F.lit(None).cast("string")
-    for name, dtype in types.items():
-        is_col = F.col("column_name") == name
-        min_value = F.when(is_col, _render(F.col("__min_num"), F.col("__min_text"), dtype)).otherwise(min_value)
-        max_value = F.when(is_col, _render(F.col("__max_num"), F.col("__max_text"), dtype)).otherwise(max_value)
-    return stats.select(
-        F.lit(table_name).alias("table_name"), "column_name", F.col("row_count").cast("long").alias("row_count"),
-        F.col("null_count").cast("long").alias("null_count"), "distinct_count",
-        min_value.alias("min_value"), max_value.alias("max_value"))
+    def profile(field: T.StructField) -> DataFrame:
+        value = F.col(field.name)
+        return (df.agg(F.count("*").alias("row_count"), (F.count("*") - F.count(value)).alias("null_count"),
+                       F.count_distinct(value).alias("distinct_count"), F.min(value).alias("least"), F.max(value).alias("most"))
+                .select(F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"), "row_count", "null_count", "distinct_count",
+                        _as_text(F.col("least"), field.dataType).alias("min_value"), _as_text(F.col("most"), field.dataType).alias("max_value")))
+
+    return reduce(DataFrame.unionByName, map(profile, df.schema.fields))
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -274,7 +212,7 @@ def _kinds(schema: T.StructType) -> list[tuple[str, str]]:
 def _column_profile_sql() -> str:
     from ledgerlens.sources.tables import SCHEMAS
 
-    body = "\nUNION ALL ".join(_profile_sql(t, _kinds(s)) for t, s in SCHEMAS.items())
+    body = "\nUNION ALL ".join(_profile_sql(t, _kinds(s)) for t, s in SCHEMAS.items() if t in PROFILED)
     return f"SELECT * FROM (\n{body}) ORDER BY table_name, column_name"
 
 
