@@ -28,6 +28,7 @@ from ledgerlens.plans import (
     models,
     order_system,
     quality,
+    recommendations,
     refresh,
     reports,
     segments,
@@ -536,6 +537,14 @@ def customer_lifetime_value(spark: SparkSession, tables_dir: str, as_of: date |
     return models.lifetime_value(_fact(spark, tables_dir), as_of or date.today())
 
 
+def product_recommendations(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    """Ten products for each customer; table ``product_recommendations_check`` tells how those of half a year ago did."""
+    sales, products = _fact(spark, tables_dir), read_dim_products(spark, tables_dir)
+    day = as_of or date.today()
+    publishing.publish(recommendations.check_recommendations(sales, products, models.months_before(day, 6), day), "product_recommendations_check")
+    return recommendations.recommend_products(materialize(recommendations.first_purchases(sales, products)), products)
+
+
 def sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     monthly = models.monthly_category_sales(_fact(spark, tables_dir), read_dim_products(spark, tables_dir))
     return models.seasonal_forecast(monthly, horizon=12)

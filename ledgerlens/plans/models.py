@@ -116,7 +116,7 @@ def churn_scores(sales: DataFrame, customers: DataFrame, as_of: date, horizon_mo
     bought in the following ``horizon_months`` (up to ``as_of``), then applied to the
     state at ``as_of``.
     """
-    cutoff = _months_before(as_of, horizon_months)
+    cutoff = months_before(as_of, horizon_months)
     model = fit_churn(_training_frame(sales, customers, cutoff, as_of))
     current = _assembled(customer_features(sales, customers, as_of))
     return (model.transform(current)
@@ -134,7 +134,7 @@ def lifetime_value(sales: DataFrame, as_of: date, caution: float = 6.0) -> DataF
     spend, but nobody is expected to spend less than nothing.
     """
     amount = F.coalesce("sales_amount", F.lit(0))
-    last_year = F.col("order_date") >= F.lit(_months_before(as_of, 12))
+    last_year = F.col("order_date") >= F.lit(months_before(as_of, 12))
     history = materialize(
         sales.where(F.col("customer_key").isNotNull() & F.col("order_number").isNotNull() & (F.col("order_date") < F.lit(as_of)))
         .groupBy("customer_key")
@@ -158,7 +158,7 @@ def check_lifetime_value(sales: DataFrame, as_of: date) -> DataFrame:
     ``mean_error`` is that of giving everyone the actual mean. The customer who spent most is left
     out of both errors.
     """
-    start = _months_before(as_of, 12)
+    start = months_before(as_of, 12)
     spent = (sales.where((F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(as_of)))
              .groupBy("customer_key").agg(F.sum("sales_amount").alias("actual")))
     both = materialize(lifetime_value(sales, start).join(spent, "customer_key", "left")
@@ -177,7 +177,8 @@ def customer_value(sales: DataFrame, customers: DataFrame, as_of: date) -> DataF
             .select("customer_key", *FEATURES, F.coalesce("expected_spend", F.lit(0.0)).alias("predicted_spend")))
 
 
-def _months_before(day: date, months: int) -> date:
+def months_before(day: date, months: int) -> date:
+    """The same day of an earlier month, or that month's last one."""
     y, m = divmod(day.year * 12 + day.month - 1 - months, 12)
     return date(y, m + 1, min(day.day, monthrange(y, m + 1)[1]))
 
