@@ -78,6 +78,15 @@ def ragged(arrays: list, kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, kind))
 
 
+def filled(part: np.ndarray, always: int | None = None) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """The hash ranges that occur in the sorted ``part``, with the slice of each; ``always`` is listed in any case.
+
+    Rows are made for these only. However many ranges a large corpus has, there are never more rows than hashes.
+    """
+    used = np.unique(part if always is None else np.append(part, always))
+    return used, list(zip(np.searchsorted(part, used).tolist(), np.searchsorted(part, used, "right").tolist()))
+
+
 # --- words as 64-bit hashes -------------------------------------------------------------------
 
 _SPACE = np.zeros(256, bool)

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import hash_words, mixed, only, slices, texts
+from ledgerlens.llm.batches import filled, hash_words, mixed, only, slices, texts
 from ledgerlens.llm.components import components
 from ledgerlens.llm.storage import stored
 
@@ -148,32 +148,36 @@ def _candidates(source: DataFrame, common, size: int, percent: int, n_ranges: in
             by = np.lexsort((rank, mine))
             late = np.stack([mine[by], rank[by]]).astype(np.uint32)
             grams, owner = grams[~often], owner[~often]
-            part = ((grams >> np.uint64(32)) % np.uint64(n_ranges)).astype(np.uint32)
+            part = ((grams >> np.uint64(32)) % np.uint64(n_ranges)).astype(np.int64)
             by = np.argsort(part, kind="stable")
-            grams, owner = grams[by].astype(np.uint32), owner[by]
-            edges = np.searchsorted(part[by], np.arange(n_ranges + 1))
-            per_doc = [np.bincount(owner[a:b], minlength=len(sets)).astype(np.uint16 if sizes.max() < 1 << 16 else np.uint32).tobytes() for a, b in zip(edges, edges[1:])]
-            info = [np.stack([nodes, sizes, n_often]).tobytes(), *[None] * (n_ranges - 1)]
+            part, grams, owner = part[by], grams[by].astype(np.uint32), owner[by]
+            # a range hears only of the documents that have shingles in it
+            first = np.flatnonzero(np.diff(part * len(sets) + owner, prepend=-1))
+            who = owner[first]
+            docs_here = np.stack([who, np.diff(first, append=len(owner)), nodes[who] & 0xFFFFFFFF]).astype(np.uint32)
+            used, cut = filled(part, always=0)
+            _, cut_docs = filled(part[first], always=0)
+            rest = [None] * (len(used) - 1)
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.arange(n_ranges), pa.int32()), pa.array(np.full(n_ranges, task + chunk)),
-                pa.array([grams[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()), pa.array(per_doc, pa.binary()),
-                pa.array([(nodes & 0xFFFFFFFF).astype(np.uint32).tobytes()] * n_ranges, pa.binary()), pa.array(info, pa.binary()), pa.array([late.tobytes(), *[None] * (n_ranges - 1)], pa.binary())],
-                ["part", "chunk", "grams", "per_doc", "marks", "info", "late"])
+                pa.array(used, pa.int32()), pa.array(np.full(len(used), task + chunk)),
+                pa.array([grams[a:b].tobytes() for a, b in cut], pa.binary()), pa.array([docs_here[:, a:b].tobytes() for a, b in cut_docs], pa.binary()),
+                pa.array([np.stack([nodes, sizes, n_often]).tobytes(), *rest], pa.binary()), pa.array([late.tobytes(), *rest], pa.binary())],
+                ["part", "chunk", "grams", "docs", "info", "late"])
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         """Of the shingles of one hash range, those that differing sets share, with their frequency."""
-        marks = [np.frombuffer(m, np.uint32) for m in rows["marks"]]
-        per_doc = [np.frombuffer(p, np.uint16 if len(p) == 2 * len(m) else np.uint32) for p, m in zip(rows["per_doc"], marks)]
-        first = np.cumsum([0, *map(len, marks)])
+        docs_here = [np.frombuffer(d, np.uint32).reshape(3, -1) for d in rows["docs"]]
+        first = np.cumsum([0, *(d.shape[1] for d in docs_here)])
+        who, n_grams, marks = np.concatenate(docs_here, axis=1)
         grams = np.concatenate([np.frombuffer(g, np.uint32) for g in rows["grams"]])
-        owner = np.repeat(np.arange(first[-1], dtype=np.uint32), np.concatenate(per_doc))
+        owner = np.repeat(np.arange(first[-1], dtype=np.uint32), n_grams)
         by = np.argsort(grams)
         grams = grams[by]
         twin = np.zeros(len(grams) + 1, bool)
         twin[1:-1] = grams[1:] == grams[:-1]
         some = twin[1:] | twin[:-1]
         grams, owner = grams[some], owner[by][some]
-        pair = (grams.astype(np.uint64) << np.uint64(32)) | np.concatenate(marks)[owner]
+        pair = (grams.astype(np.uint64) << np.uint64(32)) | marks[owner]
         sets = np.unique(pair) >> np.uint64(32)
         values, n = np.unique(sets, return_counts=True)
         often = n[np.searchsorted(values, grams)].astype(np.uint32) if len(grams) else np.zeros(0, np.uint32)
@@ -181,7 +185,7 @@ def _candidates(source: DataFrame, common, size: int, percent: int, n_ranges: in
         grams, owner, often = grams[keep], owner[keep], often[keep]
         by = np.argsort(owner, kind="stable")
         edges = np.searchsorted(owner[by], first)
-        found = [np.stack([owner[b] - np.uint32(f), often[b], grams[b]]).tobytes() for f, b in zip(first, (by[x:y] for x, y in zip(edges, edges[1:])))]
+        found = [np.stack([who[owner[b]], often[b], grams[b]]).tobytes() for b in (by[x:y] for x, y in zip(edges, edges[1:]))]
         return pd.DataFrame({"part": rows["part"], "chunk": rows["chunk"], "found": found, "info": rows["info"], "late": rows["late"]})
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
@@ -202,7 +206,7 @@ def _candidates(source: DataFrame, common, size: int, percent: int, n_ranges: in
         late = np.arange(len(late_owner)) - (np.cumsum(n_late) - n_late)[late_owner] < (want - n_shared)[late_owner]
         return pd.DataFrame({"gram": np.concatenate([grams[keep], late_rank[late]]), "node": nodes[np.concatenate([owner[keep], late_owner[late]])]})
 
-    dealt = only(source, "text").mapInArrow(deal, "part int, chunk bigint, grams binary, per_doc binary, marks binary, info binary, late binary")
+    dealt = only(source, "text").mapInArrow(deal, "part int, chunk bigint, grams binary, docs binary, info binary, late binary")
     counted = dealt.groupBy("part").applyInPandas(count, "part int, chunk bigint, found binary, info binary, late binary")
     shared = stored(counted.groupBy("chunk").applyInPandas(choose, "gram bigint, node bigint").distinct(), "shared-shingles")
     heads = shared.groupBy("gram").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")

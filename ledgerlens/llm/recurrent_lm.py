@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import hash_and_sort_words, slices, texts
+from ledgerlens.llm.batches import filled, hash_and_sort_words, slices, texts
 from ledgerlens.llm.storage import stored
 
 HIDDEN = 32
@@ -72,9 +72,9 @@ def _part(tokens: np.ndarray, n_ranges: int) -> np.ndarray:
 def _dealt(tokens: np.ndarray, counts: np.ndarray, n_ranges: int) -> pa.RecordBatch:
     part = _part(tokens, n_ranges)
     by = np.argsort(part, kind="stable")
-    edges = np.searchsorted(part[by], np.arange(n_ranges + 1)).tolist()
-    columns = [pa.array([v[by][a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for v in (tokens, counts.astype(np.int64))]
-    return pa.RecordBatch.from_arrays([pa.array(np.arange(n_ranges), pa.int32()), *columns], ["part", "tokens", "counts"])
+    used, cut = filled(part[by])
+    columns = [pa.array([v[a:b].tobytes() for a, b in cut], pa.binary()) for v in (tokens[by], counts[by].astype(np.int64))]
+    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *columns], ["part", "tokens", "counts"])
 
 
 class Vocabulary:
@@ -286,12 +286,13 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
             rare = np.flatnonzero(counts < 0)
             part = _part(tokens[rare], n_ranges)
             by = np.argsort(part, kind="stable")
-            edges = np.searchsorted(part[by], np.arange(n_ranges + 1)).tolist()
+            used, cut = filled(part[by], always=0)
+            rest = [None] * (len(used) - 1)
             info = np.stack([own, add(logs), add(counts > 0), sizes.astype(np.float64)]).tobytes()
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.arange(n_ranges), pa.int32()), pa.array([number] * n_ranges, pa.int64()),
-                *(pa.array([v[rare][by][a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for v in (tokens, owner.astype(np.int32))),
-                pa.array([info, *[None] * (n_ranges - 1)], pa.binary()), pa.array([keys, *[None] * (n_ranges - 1)], pa.list_(pa.int64())), pa.array([held, *[None] * (n_ranges - 1)], pa.list_(pa.bool_()))],
+                pa.array(used, pa.int32()), pa.array([number] * len(used), pa.int64()),
+                *(pa.array([v[a:b].tobytes() for a, b in cut], pa.binary()) for v in (tokens[rare][by], owner[rare][by].astype(np.int32))),
+                pa.array([info, *rest], pa.binary()), pa.array([keys, *rest], pa.list_(pa.int64())), pa.array([held, *rest], pa.list_(pa.bool_()))],
                 ["part", "chunk", "tokens", "owner", "info", "keys", "held"])
             number += 1
 

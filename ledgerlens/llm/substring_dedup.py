@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import _BASE, _UNBASE, mixed, powers, slices
+from ledgerlens.llm.batches import _BASE, _UNBASE, filled, mixed, powers, slices
 from ledgerlens.llm.storage import stored
 
 #: Bytes in the pieces that anchors are chosen from, as a share of the string length.
@@ -111,10 +111,9 @@ def find_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Data
         for batch in batches:
             for row in batch.to_pylist():
                 hashes, n = np.unique(_repeated_strings(row["text"], row["marks"], length)[0], return_counts=True)
-                edges = np.searchsorted(hashes, _borders(n_ranges))
-                cut = list(zip([0, *edges], [*edges, len(hashes)]))
+                used, cut = filled(_range_of(hashes, n_ranges))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(n_ranges), pa.int32()), pa.array([row["chunk"]] * n_ranges, pa.int64()),
+                    pa.array(used, pa.int32()), pa.array([row["chunk"]] * len(used), pa.int64()),
                     pa.array([hashes[a:b].tobytes() for a, b in cut], pa.binary()), pa.array([np.packbits(n[a:b] > 1).tobytes() for a, b in cut], pa.binary())], ["part", "chunk", "hashes", "twice"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -130,9 +129,9 @@ def find_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Data
             for row in batch.to_pylist():
                 hashes, owner, at = _repeated_strings(row["text"], row["marks"], length)
                 distinct, back = np.unique(hashes, return_inverse=True)
-                sizes = np.diff([0, *np.searchsorted(distinct, _borders(n_ranges)), len(distinct)])
+                used, cut = filled(_range_of(distinct, n_ranges))
                 answers = {a["part"]: a["again"] for a in row["answers"]}
-                again = np.concatenate([np.unpackbits(np.frombuffer(answers[p], np.uint8), count=n) for p, n in enumerate(sizes.tolist())]).astype(bool)[back]
+                again = np.concatenate([np.unpackbits(np.frombuffer(answers[p], np.uint8), count=b - a) for p, (a, b) in zip(used.tolist(), cut)]).astype(bool)[back]
                 again |= np.array(row["copies"])[owner] > 1
                 owner, at = owner[again], at[again]
                 edges = np.searchsorted(owner, np.arange(len(row["text"]) + 1))
@@ -153,6 +152,6 @@ def find_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Data
     return chunks.join(answers, "chunk").mapInArrow(cut, "text_hash bigint, spans array<struct<first:bigint,last:bigint>>, kept binary")
 
 
-def _borders(n_ranges: int) -> np.ndarray:
-    """Where hash ranges of equal width begin, without the first."""
-    return np.arange(1, n_ranges, dtype=np.uint64) * np.uint64((1 << 64) // n_ranges if n_ranges > 1 else 0)
+def _range_of(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
+    """The range of each hash, from 0; ranges follow the order of hashes and have equal width."""
+    return (hashes // np.uint64(((1 << 64) - 1) // n_ranges + 1) if n_ranges > 1 else np.zeros(len(hashes))).astype(np.int64)

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ledgerlens.llm import ngram_join
+from ledgerlens.llm.batches import filled
 from ledgerlens.llm.ngram_join import link_documents
 from tests.llm.conftest import rows_of
 
@@ -62,3 +64,11 @@ def test_tables(spark, tables):
     want = plain_components(pairs(docs))
     assert any(i != c for i, _, c in want)
     assert rows_of(link_documents(docs)) == want
+
+
+def test_empty_hash_ranges_get_no_row():
+    """5000 hashes in a million ranges, as in a very large corpus, make 5000 rows per chunk at most."""
+    part = np.sort(np.random.default_rng(1).integers(0, 10**6, 5000))
+    used, cut = filled(part, always=0)
+    assert len(used) == len(cut) <= 5001 and used[0] == 0
+    assert all((part[a:b] == p).all() for p, (a, b) in zip(used, cut)) and sum(b - a for a, b in cut) == len(part)
