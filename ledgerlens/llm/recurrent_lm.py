@@ -3,7 +3,8 @@
 The output is factored: the network first predicts a class, then the word within it. Frequent words
 have classes whose members it predicts as well; other words fall into classes by their ending, where
 corpus counts share out the probability. Training runs in rounds: several tasks continue from the
-same weights, each on its own part of the text, and their weights are averaged.
+same weights, each on its own part of the text, and their weights are averaged. Each round goes on
+with text that no earlier one has seen, so all text is read once.
 """
 
 from __future__ import annotations
@@ -26,12 +27,12 @@ HEAD, MEMBERS, TAIL = 32, 64, 32
 #: Words that make up one in so many tokens, or more, are sent to every task: at most this number.
 KNOWN_SHARE = 1_000_000
 #: Word counts per hash range, tokens scored together, tokens in a window of back-propagation.
-RANGE_WORDS, CHUNK_TOKENS, WINDOW = 500_000, 2_000_000, 24
+RANGE_WORDS, CHUNK_TOKENS, WINDOW = 500_000, 2_000_000, 12
 #: Tokens that one trainer learns from, and tokens dealt to a trainer at once; a larger corpus has more trainers.
-TRAINER_TOKENS, PIECE_TOKENS = 1_000_000, 50_000
-#: Tasks that add up the trainers' weights.
-ADDERS = 16
-ROUNDS, STREAMS, RATE = 3, 64, 0.01
+TRAINER_TOKENS, PIECE_TOKENS = 1_000_000, 20_000
+#: Weights that one task adds up; with more trainers, their sums are added up in turn.
+ADDED = 64
+ROUNDS, STREAMS, RATE = 3, 256, 0.03
 #: Stands for the end of a document.
 END = np.uint64(1)
 
@@ -348,26 +349,32 @@ def _token_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, lis
 
 
 def training_text(learned: DataFrame, vocabulary, n_tokens: int) -> DataFrame:
-    """The symbols of all documents, dealt evenly to as many trainers as ``n_tokens`` need: ``trainer`` and ``symbols``."""
+    """The symbols of all documents, dealt evenly to all rounds and as many trainers as ``n_tokens`` need: ``round``, ``trainer`` and ``symbols``."""
     trainers = -(-n_tokens // TRAINER_TOKENS) or 1
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turn = int(TaskContext.get().partitionId() * 0.618034 % 1 * trainers)  # tasks begin with different trainers
+        turn = int(TaskContext.get().partitionId() * 0.618034 % 1 * trainers * ROUNDS)  # tasks begin with different trainers
         for _, _, tokens, _ in _token_chunks(batches):
             values = vocabulary.value.look_up(tokens)[0].astype(np.int16)
             pieces = [values[i : i + PIECE_TOKENS].tobytes() for i in range(0, len(values), PIECE_TOKENS)]
-            yield pa.RecordBatch.from_arrays([pa.array((turn + np.arange(len(pieces))) % trainers, pa.int32()), pa.array(pieces, pa.binary())], ["trainer", "symbols"])
+            to = (turn + np.arange(len(pieces))) % (trainers * ROUNDS)
+            yield pa.RecordBatch.from_arrays([pa.array(to % ROUNDS, pa.int32()), pa.array(to // ROUNDS, pa.int32()), pa.array(pieces, pa.binary())], ["round", "trainer", "symbols"])
             turn += len(pieces)
 
-    return learned.mapInArrow(symbols, "trainer int, symbols binary")
+    return learned.mapInArrow(symbols, "round int, trainer int, symbols binary")
 
 
 def _fit(text: DataFrame, weights: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Average weights after ``ROUNDS`` rounds, in each of which the trainers read all of ``text``."""
-    for _ in range(ROUNDS):
+    """Average weights after ``ROUNDS`` rounds, in each of which the trainers read their share of ``text``."""
+    trainers = (text.agg(F.max("trainer")).first()[0] or 0) + 1
+    for number in range(ROUNDS):
         learn = _trainer(text.sparkSession.sparkContext.broadcast(weights))
-        trained = text.groupBy("trainer").applyInPandas(learn, "weights binary")
-        found = trained.repartition(ADDERS).mapInArrow(_add_weights, "total binary, n int").collect()  # at most ADDERS rows
+        trained = text.where(F.col("round") == number).groupBy("trainer").applyInPandas(learn, "total binary, n int")
+        sums = trainers
+        while sums > ADDED:
+            sums = -(-sums // ADDED)
+            trained = trained.repartition(sums).mapInArrow(_add_weights, "total binary, n int")
+        found = trained.collect()  # at most ADDED rows
         if found:
             mean = sum(np.frombuffer(row["total"]) for row in found) / sum(row["n"] for row in found)
             parts = np.split(mean.astype(np.float32), np.cumsum([value.size for value in weights.values()])[:-1])
@@ -378,7 +385,7 @@ def _fit(text: DataFrame, weights: dict[str, np.ndarray]) -> dict[str, np.ndarra
 def _trainer(start):
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         new = train(start.value, np.concatenate([np.frombuffer(s, np.int16) for s in rows["symbols"]]).astype(np.int64))
-        return pd.DataFrame({"weights": [np.concatenate([value.reshape(-1) for value in new.values()]).tobytes()]})
+        return pd.DataFrame({"total": [np.concatenate([value.reshape(-1) for value in new.values()]).astype(np.float64).tobytes()], "n": [1]})
 
     return learn
 
@@ -386,7 +393,7 @@ def _trainer(start):
 def _add_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total, n = np.zeros(1), 0
     for batch in batches:
-        for value in batch.column("weights"):
-            total, n = total + np.frombuffer(value.as_buffer(), np.float32), n + 1
+        for value, trainers in zip(batch.column("total"), batch.column("n").to_pylist()):
+            total, n = total + np.frombuffer(value.as_buffer()), n + trainers
     if n:
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary()), pa.array([n], pa.int32())], ["total", "n"])

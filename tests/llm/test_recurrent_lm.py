@@ -51,9 +51,20 @@ def test_all_text_teaches(spark):
     none = np.zeros(recurrent_lm.TAIL, np.int64)
     vocabulary = spark.sparkContext.broadcast(recurrent_lm.Vocabulary(np.array([1], np.uint64), np.array([40]), none, none))
     n_tokens = 40 * 75_001
-    sizes = recurrent_lm.training_text(docs, vocabulary, n_tokens).groupBy("trainer").agg((F.sum(F.octet_length("symbols")) / 2).alias("n")).toPandas()["n"]
-    assert sizes.sum() == n_tokens
-    assert len(sizes) == 4 and sizes.max() < 1.5 * recurrent_lm.TRAINER_TOKENS
+    dealt = recurrent_lm.training_text(docs, vocabulary, n_tokens).groupBy("trainer", "round").agg((F.sum(F.octet_length("symbols")) / 2).alias("n")).toPandas()
+    assert dealt["n"].sum() == n_tokens
+    assert len(dealt) == 4 * recurrent_lm.ROUNDS and dealt.groupby("trainer")["n"].sum().max() < 1.5 * recurrent_lm.TRAINER_TOKENS
+
+
+def test_weights_are_added_in_levels(spark, monkeypatch):
+    """Nine trainers, of which a task may add up two; the mean is that of all of them."""
+    monkeypatch.setattr(recurrent_lm, "ADDED", 2)
+    monkeypatch.setattr(recurrent_lm, "ROUNDS", 1)
+    monkeypatch.setattr(recurrent_lm, "train", lambda w, symbols: {name: value + symbols[0] for name, value in w.items()})
+    text = spark.createDataFrame([(0, i, np.array([i * i], np.int16).tobytes()) for i in range(9)], "round int, trainer int, symbols binary")
+    new = recurrent_lm._fit(text, {"a": np.zeros((2, 3), np.float32), "b": np.ones(4, np.float32)})
+    mean = sum(i * i for i in range(9)) / 9
+    assert np.allclose(new["a"], mean) and np.allclose(new["b"], 1 + mean)
 
 
 def test_probabilities_and_gradients():
