@@ -33,10 +33,11 @@ DISGUISES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "
 SEPARATORS = " .-_*"
 #: Log-probabilities of the channel: a disguise, a dropped separator, a dropped repetition.
 DISGUISED, SEPARATED, REPEATED = -1.0, -0.5, -0.7
-#: Words that mix letters and disguises, hold a letter three times running, or are spelled out.
+#: Words that are spelled out, mix letters and disguises, or hold a letter three times running; quotes
+#: and brackets may enclose them. What is spelled out has a letter, or else it is a row of numbers.
 SUSPECT = re.compile(
-    r"(?<!\S)(?:(?:[^\W\d_][ .\-_*]){2,}[^\W\d_](?!\w)"
-    r"|(?=[^\W\d_]*[0-9@$!|+€£])(?=[0-9@$!|+€£]*[^\W\d_])[\w@$!|+€£]{3,20}(?=[.,;:?!)\"']*(?!\S))"
+    r"(?<![^\s(\[{\"'*“„‘«])(?:(?=(?:[0-9@$!|+€£][ .\-_*])*[^\W\d_](?!\w))(?:(?:[^\W_]|[@$!|+€£])[ .\-_*]){2,}(?:[^\W_]|[@$!|+€£])(?!\w)"
+    r"|(?=[^\W\d_]*[0-9@$!|+€£])(?=[0-9@$!|+€£]*[^\W\d_])[\w@$!|+€£]{3,20}(?=[.,;:?!)\]}\"'*”“’»]*(?!\S))"
     r"|(?=\w*(\w)\1\1)[^\W\d_]{4,40})")
 WORD = re.compile(r"[^\W\d_]+")
 #: Beginnings of words that count as evidence, by length.
