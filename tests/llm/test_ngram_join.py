@@ -59,6 +59,16 @@ def test_chains_of_edited_copies(spark, part, shingles, monkeypatch):
     assert rows_of(link_documents(docs)) == plain_components(pairs(docs))
 
 
+def test_words_that_polynomial_hashes_confuse(spark):
+    """Made-up words: Thue-Morse words of two letters, and zero bytes at the end of a word."""
+    one, other = "a", "b"
+    for _ in range(11):
+        one, other = one + other, other + one
+    texts = [f"{one} x", f"{other} x", f"{one.upper()} x", "a\x00 y", "b y", " ".join([one, other] * 4), " ".join([one] * 8), "a\x00 b c d b b c d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert rows_of(link_documents(docs)) == plain_components(pairs(docs))
+
+
 def test_tables(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     want = plain_components(pairs(docs))
