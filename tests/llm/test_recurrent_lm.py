@@ -67,6 +67,16 @@ def test_weights_are_added_in_levels(spark, monkeypatch):
     assert np.allclose(new["a"], mean) and np.allclose(new["b"], 1 + mean)
 
 
+def test_driver_gets_one_sum_of_weights(spark, monkeypatch):
+    """However many trainers there are, the driver holds the weights of one."""
+    text = spark.createDataFrame([(0, trainer, b"") for trainer in range(5)], "round int, trainer int, symbols binary")
+    monkeypatch.setattr(recurrent_lm, "train", lambda w, symbols: w)
+    fetched, collect = [], type(text).collect
+    monkeypatch.setattr(type(text), "collect", lambda self: fetched.append(collect(self)) or fetched[-1])
+    recurrent_lm._fit(text, {"a": np.ones(4, np.float32)})
+    assert [row["n"] for rows in fetched for row in rows if "n" in row] == [5]
+
+
 def test_probabilities_and_gradients():
     rng = np.random.default_rng(3)
     counts = rng.integers(1, 50, 3000)
