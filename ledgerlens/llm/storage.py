@@ -1,24 +1,5 @@
 """Intermediate tables in the storage that all machines of a cluster share."""
 
-from __future__ import annotations
+from ledgerlens.operators.materialize import new_folder, stored
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerlens.session import checkpoint_dir
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path below the session's checkpoint folder that no other run uses."""
-    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """``frame`` written once as a compressed table and read back.
-
-    Later steps read the same rows even if an executor is lost, and its lineage ends here.
-    """
-    path = new_folder(frame.sparkSession, name)
-    frame.write.option("compression", "zstd").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+__all__ = ["new_folder", "stored"]

@@ -5,7 +5,8 @@ group. How far a customer's own mix counts is estimated from the data: if two pu
 fall into the same group no more often than any two purchases, best sellers are the best guess.
 
 Nobody is compared with the whole catalogue. Products are ranked once overall and once within each group,
-and a customer's next ones are found in the gaps between the ranks of those already bought.
+and a customer's next ones are found in the gaps between the ranks of those already bought. Nearly all of these
+are high up in a list, so the heads of the lists go to every task, and only the best finds are shuffled.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.materialize import materialize
-from ledgerlens.operators.ranking import rank_with_running_sum, top_k_per_group
+from ledgerlens.operators.materialize import materialize, stored
+from ledgerlens.operators.ranking import rank_with_running_sum, row_total, top_k_per_group
 
 #: The list that ranks all products; the others rank one group each.
 EVERYTHING = -1
+#: Places of each list that every task knows; products further down are looked up by a shuffled join.
+HEAD = 500
 
 
 def first_purchases(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -38,39 +41,54 @@ def recommend_products(bought: DataFrame, products: DataFrame, k: int = 10, grou
     """
     groups = products.groupBy("product_key").agg(F.xxhash64(F.coalesce(F.min(group), F.lit(""))).bitwiseAND(F.lit((1 << 62) - 1)).alias("group"))
     catalogue = materialize(groups.join(bought.groupBy("product_key").agg(F.count("*").alias("buyers")), "product_key", "left").fillna(0, ["buyers"]))
-    baskets = materialize(bought.select("customer_key", "product_key").join(catalogue, "product_key"))
-    mix = baskets.groupBy("customer_key", "group").agg(F.count("*").alias("own"))
-    mix = materialize(mix.join(mix.groupBy("customer_key").agg(F.sum("own").alias("all_own")), "customer_key"))
-    shares = catalogue.groupBy("group").agg(F.sum("buyers").alias("group_buyers"))
-    loyalty, total = _loyalty(mix, shares)
+    shares = catalogue.groupBy("group").agg(F.sum("buyers").alias("group_buyers"), F.count("*").alias("length"))
 
     order = [F.desc("buyers"), F.asc("product_key")]
-    overall = rank_with_running_sum(catalogue, order, None).select("product_key", "buyers", F.lit(EVERYTHING).cast("bigint").alias("list"), F.col("rank").cast("bigint").alias("place"))
-    grouped = catalogue.select("product_key", "buyers", F.col("group").alias("list"),
-                               F.row_number().over(Window.partitionBy("group").orderBy(*order)).cast("bigint").alias("place"))
-    ranked = materialize(overall.unionByName(grouped))
-    lengths = ranked.groupBy("list").agg(F.max("place").alias("length"))
-
-    # each purchase stands in two lists; place 0 opens the list
-    taken = baskets.select("customer_key", "product_key").join(ranked.select("product_key", "list", "place"), "product_key")
-    start = mix.select("customer_key", F.col("group").alias("list")).unionByName(mix.select("customer_key", F.lit(EVERYTHING).cast("bigint").alias("list")).distinct())
-    marks = taken.select("customer_key", "list", "place").unionByName(start.withColumn("place", F.lit(0).cast("bigint")))
-    row = Window.partitionBy("customer_key", "list").orderBy("place")
-    gaps = (marks.withColumn("before", F.row_number().over(row) - 1).withColumn("next", F.lead("place").over(row))
-            .join(lengths, "list")
-            # ``before`` products up to here are bought, so the k-th new one lies at k + before, unless there are more gaps
-            .withColumn("last", F.least(F.coalesce(F.col("next") - 1, "length"), F.col("before") + k))
-            .where("place < last"))
-    free = gaps.select("customer_key", "list", F.explode(F.sequence(F.col("place") + 1, F.col("last"))).alias("place"))
+    ranked = materialize(rank_with_running_sum(catalogue, order, None, rank_col="overall")
+                         .withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy(*order)).cast("bigint"))
+                         .select("product_key", "buyers", "group", "place", "overall"))
+    lists = ranked.select(F.col("group").alias("list"), "place", "product_key", "buyers").unionByName(
+        ranked.select(F.lit(EVERYTHING).cast("bigint").alias("list"), F.col("overall").alias("place"), "product_key", "buyers"))
+    heads = lists.where(F.col("place") <= HEAD)
+
+    # each purchase stands in two lists, with the purchase before it in either
+    whole, grouped = Window.partitionBy("customer_key"), Window.partitionBy("customer_key", "group")
+    up = lambda window, place: (F.row_number().over(window.orderBy(place)) - 1, F.coalesce(F.lag(place).over(window.orderBy(place)), F.lit(0)))
+    (before, previous), (before_all, previous_all) = up(grouped, "place"), up(whole, "overall")
+    baskets = stored(
+        bought.select("customer_key", "product_key").join(ranked.drop("buyers"), "product_key").repartition("customer_key").select(
+            "customer_key", "group", "place", "overall", F.count("*").over(grouped).alias("own"), F.count("*").over(whole).alias("all_own"),
+            before.alias("before"), previous.alias("previous"), before_all.alias("before_all"), previous_all.alias("previous_all")), "baskets")
+    loyalty, total = _loyalty(baskets.where("before = 0"), shares)
 
     # the customer's own mix counts the more, the more they bought
     weight = F.col("all_own") * loyalty / (F.col("all_own") * loyalty + (1 - loyalty))
-    own = mix.join(shares, "group").select("customer_key", F.col("group").alias("list"), (
-        (1 - weight) + weight * F.col("own") / F.col("all_own") * total / F.col("group_buyers")).alias("factor"))
-    others = mix.select("customer_key", F.lit(EVERYTHING).cast("bigint").alias("list"), (1 - weight).alias("factor")).distinct()
-    scored = free.join(own.unionByName(others), ["customer_key", "list"]).join(ranked, ["list", "place"])
-    best = scored.groupBy("customer_key", "product_key").agg(F.max(F.col("factor") * F.col("buyers") / total).alias("score"))
-    return (top_k_per_group(best, ["customer_key"], [F.desc("score"), F.asc("product_key")], k)
+    in_group = baskets.join(F.broadcast(shares), "group").select(
+        "customer_key", "all_own", F.col("group").alias("list"), "place", "before", "previous", F.col("own").alias("n"), "length",
+        ((1 - weight) + weight * F.col("own") / F.col("all_own") * total / F.col("group_buyers")).alias("factor"))
+    overall = baskets.select(
+        "customer_key", "all_own", F.lit(EVERYTHING).cast("bigint").alias("list"), F.col("overall").alias("place"), F.col("before_all").alias("before"),
+        F.col("previous_all").alias("previous"), F.col("all_own").alias("n"), row_total(catalogue).alias("length"), (1 - weight).alias("factor"))
+
+    # ``before`` products up to a gap are bought, so the k-th new one lies at k + before, unless there are more gaps
+    gap = lambda start, end: F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<bigint>"))
+    above = gap(F.col("previous") + 1, F.least(F.col("place") - 1, F.col("before") + k))
+    below = F.when(F.col("before") + 1 == F.col("n"), gap(F.col("place") + 1, F.least("length", F.col("n") + k))).otherwise(F.array().cast("array<bigint>"))
+    marks = in_group.unionByName(overall)
+    free = lambda some: some.select("customer_key", "all_own", "list", "factor", F.explode(F.concat(above, below)).alias("place"))
+    near = free(marks).where(F.col("place") <= HEAD).join(F.broadcast(heads), ["list", "place"])
+    far = free(marks.where(F.col("before") + 1 + k > HEAD)).where(F.col("place") > HEAD).join(lists, ["list", "place"])
+
+    # among the first k + all_own products of all, k are new to the customer: what scores less than the last of them is out
+    least = heads.where(F.col("list") == EVERYTHING).select((F.col("place") - k).alias("all_own"), F.col("buyers").alias("least"))
+    score = lambda factor, buyers: factor * F.col(buyers) / total
+    scored = (near.unionByName(far).join(F.broadcast(least), "all_own", "left")
+              .select("customer_key", "product_key", score(F.col("factor"), "buyers").alias("score"), score(1 - weight, "least").alias("least"))
+              .where(F.col("least").isNull() | (F.col("score") >= F.col("least"))).drop("least"))
+    # a product stands in two lists at most
+    first = [F.desc("score"), F.asc("product_key")]
+    best = top_k_per_group(scored, ["customer_key"], first, 2 * k).groupBy("customer_key", "product_key").agg(F.max("score").alias("score"))
+    return (top_k_per_group(best, ["customer_key"], first, k)
             .select("customer_key", F.col("rank").cast("int").alias("rank"), "product_key", "score"))
 
 
@@ -90,13 +108,17 @@ def _loyalty(mix: DataFrame, shares: DataFrame) -> tuple[float, float]:
 
 
 def check_recommendations(sales: DataFrame, products: DataFrame, start: date, end: date, k: int = 10) -> DataFrame:
-    """How recommendations made on day ``start`` did until ``end``: one row of counts.
+    """How recommendations made on day ``start`` did until ``end`` (see ``check_purchases``)."""
+    return check_purchases(stored(first_purchases(sales, products), "first-purchases"), products, start, end, k)
+
+
+def check_purchases(bought: DataFrame, products: DataFrame, start: date, end: date, k: int = 10) -> DataFrame:
+    """How recommendations made on day ``start`` did until ``end``, from the rows of ``first_purchases``: one row of counts.
 
     ``new_purchases`` are products that known customers first bought in that time, ``recommended`` those of them that
     had been recommended to the customer, and ``best_sellers`` those among the ``k`` products with most buyers.
     """
-    bought = materialize(first_purchases(sales, products))
-    before = materialize(bought.where(F.col("first_date").isNull() | (F.col("first_date") < F.lit(start))))
+    before = bought.where(F.col("first_date").isNull() | (F.col("first_date") < F.lit(start)))
     later = (bought.where((F.col("first_date") >= F.lit(start)) & (F.col("first_date") < F.lit(end)))
              .join(before.select("customer_key").distinct(), "customer_key", "left_semi"))
     top = before.groupBy("product_key").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "product_key").limit(k)

@@ -48,6 +48,22 @@ def test_equal_to_scoring_every_product(spark):
     assert len(found[100]) == 3 and 101 not in found
 
 
+def test_products_far_down_the_lists(spark, monkeypatch):
+    """The same with so short heads that most products are looked up by the shuffled join."""
+    monkeypatch.setattr(r, "HEAD", 4)
+    test_equal_to_scoring_every_product(spark)
+
+
+def test_candidates_are_not_shuffled_one_by_one(spark):
+    """Each customer has ten candidates for every group they know; only the best of all leave a task."""
+    groups = {p: f"g{p % 20}" for p in range(1000)}
+    table = spark.createDataFrame([(c, p) for c in range(5) for p in range(c, 100, 3)], "customer_key long, product_key long")
+    found = r.recommend_products(table, spark.createDataFrame(list(groups.items()), "product_key long, subcategory string"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 50
+    assert "WindowGroupLimit" in plan and not [line for line in plan.splitlines() if "Join" in line and "customer_key" in line]
+
+
 def test_nothing_bought_and_one_product(spark):
     assert _tips(spark, [], {1: "a"}) == {}
     assert _tips(spark, [(1, 1)], {1: "a"}) == {}
