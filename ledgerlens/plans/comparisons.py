@@ -8,11 +8,14 @@ constant), so no unpartitioned window gathers all groups into one task.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import MONEY, has_cents, percent_text, ratio, safe_ratio, sign_label, year_of
 from ledgerlens.operators.joins import with_products
+from ledgerlens.operators.materialize import stored
 from ledgerlens.operators.ranking import grand_total
 
 _MEASURES = {
@@ -135,7 +138,8 @@ def sales_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
 
     ``all_years``, ``all_countries`` and ``all_categories`` tell a total from a value that is null.
     Lines are first summed per order, customer and category, which is all that exact distinct
-    counts need, so repeated lines never reach the eight-fold expansion of the cube.
+    counts need. Only the finest sums go through the cube; orders and customers are counted for one
+    choice after the other, so that no task holds all of their combinations at once.
     """
     dated = sales.where(F.col("order_date").isNotNull()).select(
         year_of("order_date").alias("order_year"), "order_number", "customer_key", "product_key", "sales_amount", "quantity")
@@ -145,11 +149,19 @@ def sales_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
               .groupBy("order_year", "category", "order_number", "customer_key")
               .agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("units")))
     grains = {"all_years": "order_year", "all_countries": "country", "all_categories": "category"}
-    cube = orders.join(of_customer, "customer_key", "left").cube(*grains.values()).agg(
-        *((F.grouping(column) == 1).alias(flag) for flag, column in grains.items()),
-        F.sum("sales").alias("total_sales"), F.sum("units").alias("total_quantity"),
-        F.count_distinct("order_number").alias("total_orders"), F.count_distinct("customer_key").alias("total_customers"))
-    return cube.select(*grains, *grains.values(), "total_sales", "total_quantity", "total_orders", "total_customers")
+    lines = stored(orders.join(of_customer, "customer_key", "left"), "cube-lines")
+    cube = (lines.groupBy(*grains.values()).agg(F.sum("sales").alias("sales"), F.sum("units").alias("units")).cube(*grains.values())
+            .agg(*((F.grouping(column) == 1).alias(flag) for flag, column in grains.items()),
+                 F.sum("sales").alias("total_sales"), F.sum("units").alias("total_quantity")))
+    types = dict(lines.dtypes)
+    for totals in product((False, True), repeat=len(grains)):
+        cells = [*(F.lit(total).alias(flag) for flag, total in zip(grains, totals)),
+                 *(F.lit(None).cast(types[column]).alias(column) if total else F.col(column) for column, total in zip(grains.values(), totals))]
+        for counted, name in (("order_number", "total_orders"), ("customer_key", "total_customers")):
+            counts = lines.select(*cells, F.col(counted).alias("counted")).groupBy(*grains, *grains.values()).agg(F.count_distinct("counted").alias(name))
+            cube = cube.unionByName(counts, allowMissingColumns=True)
+    measures = ["total_sales", "total_quantity", "total_orders", "total_customers"]
+    return cube.groupBy(*grains, *grains.values()).agg(*(F.max(name).alias(name) for name in measures))
 
 
 def sums_per_customer(sales: DataFrame, *grain) -> DataFrame:

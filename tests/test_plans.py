@@ -81,3 +81,9 @@ def test_basket_mining_reads_stored_baskets_not_the_fact_table(spark, data_root,
     text = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
     assert _fact_scans(text) == []
     assert "Scan ExistingRDD" in text
+
+
+def test_sales_cube_expands_no_orders(spark, data_root):
+    """Only sums go through the cube; with order numbers in it, each task's hash table held them in all combinations."""
+    plan = jobs.dashboard_sales_cube(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert [line for line in plan.splitlines() if "Expand" in line and "order_number" in line] == []
