@@ -17,3 +17,21 @@ def test_tasks_read_little_of_a_large_table(spark, tmp_path):
         assert spark.read.parquet(path).rdd.getNumPartitions() >= 3
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_lines_of_a_large_customer_are_split(spark):
+    """One key has three times the rows of other partitions. The sizes are lowered, so that a small table counts as large."""
+    apply_recommended_conf(spark)
+    small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+             "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
+    before = {key: spark.conf.get(key) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        lines = spark.range(0, 200_000, numPartitions=8).select(F.when(F.col("id") % 4 == 0, 7).otherwise(F.col("id")).alias("customer_key"), F.rand(1).alias("amount"))
+        joined = lines.join(spark.range(1000).withColumnRenamed("id", "customer_key"), "customer_key", "left")
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
