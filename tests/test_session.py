@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import functions as F
 
-from ledgerlens.session import apply_recommended_conf
+from ledgerlens.session import apply_recommended_conf, apply_sales_conf
 
 
 def test_tasks_read_little_of_a_large_table(spark, tmp_path):
@@ -35,3 +37,26 @@ def test_lines_of_a_large_customer_are_split(spark):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def small_sizes(spark):
+    """Sizes lowered so that a small table counts as large, with few shuffle partitions."""
+    small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "4"}
+    before = {key: spark.conf.get(key, None) for key in small}
+    apply_recommended_conf(spark)
+    apply_sales_conf(spark)
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_a_grouping_of_many_lines_gets_more_tasks(spark):
+    with small_sizes(spark):
+        orders = spark.range(0, 200_000, numPartitions=4).groupBy(F.xxhash64("id")).agg(F.count("*").alias("n")).select(F.spark_partition_id().alias("task"))
+        assert orders.distinct().count() > 20
