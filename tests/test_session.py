@@ -6,7 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
+from ledgerlens import jobs
 from ledgerlens.session import apply_recommended_conf, apply_sales_conf
+from ledgerlens.sources.tables import SCHEMAS
 
 
 def test_tasks_read_little_of_a_large_table(spark, tmp_path):
@@ -60,3 +62,19 @@ def test_a_grouping_of_many_lines_gets_more_tasks(spark):
     with small_sizes(spark):
         orders = spark.range(0, 200_000, numPartitions=4).groupBy(F.xxhash64("id")).agg(F.count("*").alias("n")).select(F.spark_partition_id().alias("task"))
         assert orders.distinct().count() > 20
+
+
+def test_lines_of_a_large_customer_are_split_for_their_attributes_at_order(spark, tmp_path):
+    """Made-up tables in which one customer has a quarter of all lines."""
+    key = F.when(F.col("id") % 4 == 0, 7).otherwise(F.col("id") % 1000)
+    rows = {"fact_sales": spark.range(0, 200_000, numPartitions=8).select(key.alias("customer_key"), F.lit("2024-01-01").cast("date").alias("order_date"), F.rand(1).cast("string").alias("order_number")),
+            "dim_customers": spark.range(1000).select(F.col("id").alias("customer_key"), F.lit("France").alias("country")),
+            "customer_updates": spark.range(10).select(F.col("id").alias("customer_key"), F.lit("delete").alias("op"), F.lit("2025-01-01").cast("timestamp_ntz").alias("changed_at"))}
+    for name, frame in rows.items():
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields if f.name not in frame.columns]
+        frame.select("*", *missing).write.parquet(f"{tmp_path}/{name}.parquet")
+    with small_sizes(spark):
+        lines = jobs.sales_with_customer_at_order(spark, str(tmp_path))
+        found = lines.collect()
+        assert len(found) == 200_000 and {row["country"] for row in found} == {"France"}
+        assert "skew=true" in lines._jdf.queryExecution().executedPlan().toString()
