@@ -18,6 +18,7 @@ Exactly-once output comes from two mechanisms:
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions import days_between, month_start
+from ledgerlens.operators.materialize import stored
 from ledgerlens.plans.reports import customer_kpis, describe_customers
 from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources.publish import read_if_stored
@@ -62,6 +64,15 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream {query.name} failed: {query.exception()}")
 
 
+def each_batch(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``write`` for ``foreachBatch``, with AQE, which Spark turns off for a stream and so for all work on its batches."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        write(batch, batch_id)
+
+    return run
+
+
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The newest snapshot below ``folder`` (sub-folders ``batch=<id>``)."""
     snaps = spark.read.parquet(folder)
@@ -127,7 +138,7 @@ def _sum_stream(spark: SparkSession, tables_dir: str, job: str, keys: str, prepa
     """Bring the stored sums of ``job`` up to date with the delivered files, and return them."""
     root = stream_root(spark, job, tables_dir)
     query = (read_fact_stream(spark, tables_dir, files_per_batch).writeStream
-             .foreachBatch(lambda batch, batch_id: _keep_sums(prepare(batch), batch_id, root, keys))
+             .foreachBatch(each_batch(lambda batch, batch_id: _keep_sums(prepare(batch), batch_id, root, keys)))
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True)
              .queryName(job)
@@ -174,7 +185,8 @@ def _keep_figures(lines: DataFrame, batch_id: int, root: str) -> None:
     """
     spark = lines.sparkSession
     _keep_sums(lines, batch_id, root, LINES)
-    arrived = lines.select(F.col("customer_key").alias("key")).where("key is not null").distinct()
+    # a plain table on both sides lets Spark split the lines of a very large customer over several tasks
+    arrived = stored(lines.select(F.col("customer_key").alias("key")).where("key is not null").distinct(), "arrived-customers")
     theirs = _stored_sums(spark, root, LINES).join(arrived, F.col("customer_key") == F.col("key"), "left_semi")
     rows = customer_kpis(theirs)
     if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
@@ -195,7 +207,7 @@ def stream_customer_report(spark: SparkSession, tables_dir: str, as_of: date,
     """
     root = stream_root(spark, "stream_customer_report", tables_dir)
     query = (read_fact_stream(spark, tables_dir, files_per_batch).writeStream
-             .foreachBatch(lambda batch, batch_id: _keep_figures(batch.where(F.col("order_date").isNotNull()), batch_id, root))
+             .foreachBatch(each_batch(lambda batch, batch_id: _keep_figures(batch.where(F.col("order_date").isNotNull()), batch_id, root)))
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True)
              .queryName("stream_customer_report")

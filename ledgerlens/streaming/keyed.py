@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.plans.quality import LINE_COLUMNS
 from ledgerlens.sources.publish import read_if_stored
 from ledgerlens.sources.tables import EVENTS, FACT_SALES, table_path
-from ledgerlens.streaming.jobs import as_glob, latest_snapshot, read_fact_stream, run_to_end, stream_root
+from ledgerlens.streaming.jobs import as_glob, each_batch, latest_snapshot, read_fact_stream, run_to_end, stream_root
 
 # ---------------------------------------------------------------------------- redelivered lines
 
@@ -53,7 +53,7 @@ def stream_sales_dedup(spark: SparkSession, tables_dir: str, delay: timedelta =
         kept = spark.read.schema(schema).parquet(path).select(*LINE_COLUMNS, F.explode("kept").alias("loaded_at"))
         kept.write.mode("overwrite").parquet(f"{root}/table/batch={batch_id}")
 
-    query = (read_fact_stream(spark, tables_dir, files_per_batch).writeStream.foreachBatch(apply)
+    query = (read_fact_stream(spark, tables_dir, files_per_batch).writeStream.foreachBatch(each_batch(apply))
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).queryName("stream_sales_dedup").start())
     run_to_end(query)
     return spark.read.schema(FACT_SALES).parquet(f"{root}/table").drop("batch")
@@ -116,7 +116,7 @@ def stream_dormant_customers(spark: SparkSession, tables_dir: str, months: int =
             F.greatest(F.max(F.when(earlier, F.col("last_order_date"))), F.max("known_order_date")).alias("known_order_date"))
         after.withColumn("day", today).write.mode("overwrite").parquet(f"{root}/state/batch={batch_id}")
 
-    query = (read_fact_stream(spark, tables_dir, files_per_batch).writeStream.foreachBatch(apply)
+    query = (read_fact_stream(spark, tables_dir, files_per_batch).writeStream.foreachBatch(each_batch(apply))
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).queryName("stream_dormant_customers").start())
     run_to_end(query)
     return read_if_stored(spark, f"{root}/reports", "customer_key bigint, dormant_on date, last_order_date date, total_sales bigint").drop("batch")

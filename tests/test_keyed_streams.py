@@ -10,7 +10,7 @@ import pytest
 
 from ledgerlens.plans import quality
 from ledgerlens.sources.tables import read_table
-from ledgerlens.streaming import keyed
+from ledgerlens.streaming import jobs, keyed
 from tests.compare import assert_matches_sql, normalise
 
 STREAMS = {
@@ -60,6 +60,20 @@ def test_copies_count_again_after_the_delay(spark, tmp_path):
     assert sorted(row["loaded_at"] for row in kept.collect()) == [times[0], times[3]]
 
 
+def test_work_on_batches_is_planned_at_run_time(spark, tmp_path):
+    """Otherwise each shuffle has a fixed number of tasks, which grow with the batch."""
+    spark.range(10).write.parquet(f"{tmp_path}/in")
+    plans = []
+
+    def write(batch, batch_id):
+        counted = batch.groupBy("id").count()
+        plans.append((len(counted.collect()), counted._jdf.queryExecution().executedPlan().toString()))
+
+    stream = spark.readStream.schema("id bigint").parquet(f"{tmp_path}/in").writeStream.foreachBatch(jobs.each_batch(write))
+    jobs.run_to_end(stream.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start())
+    assert [n for n, _ in plans] == [10] and "AdaptiveSparkPlan" in plans[0][1]
+
+
 def test_visits_end_after_the_pause(spark, tmp_path):
     """Invented events: a pause of exactly 30 minutes ends a visit, a copy of an event doesn't count, a late event joins two visits."""
     at = lambda minute: datetime(2024, 1, 1, minute // 60, minute % 60)
