@@ -49,9 +49,9 @@ def stream_sales_dedup(spark: SparkSession, tables_dir: str, delay: timedelta =
             F.struct(F.array_append(state["kept"], at).alias("kept"), at.alias("last"))).otherwise(state)
         resolved = lines.withColumn("state", F.aggregate("times", nothing, keep)).select(*LINE_COLUMNS, "state.*")
         path = f"{root}/state/batch={batch_id}"
-        resolved.where((F.size("kept") > 0) | recent(newest)).write.mode("overwrite").parquet(path)
+        resolved.where((F.size("kept") > 0) | recent(newest)).write.mode("overwrite").option("compression", "zstd").parquet(path)
         kept = spark.read.schema(schema).parquet(path).select(*LINE_COLUMNS, F.explode("kept").alias("loaded_at"))
-        kept.write.mode("overwrite").parquet(f"{root}/table/batch={batch_id}")
+        kept.write.mode("overwrite").option("compression", "zstd").parquet(f"{root}/table/batch={batch_id}")
 
     query = (read_fact_stream(spark, tables_dir, files_per_batch).writeStream.foreachBatch(each_batch(apply))
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).queryName("stream_sales_dedup").start())

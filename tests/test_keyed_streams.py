@@ -6,6 +6,7 @@ import shutil
 from datetime import datetime
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlens.plans import quality
@@ -58,6 +59,8 @@ def test_copies_count_again_after_the_delay(spark, tmp_path):
                    f"FROM (VALUES {rows}) AS t({names})) TO '{tmp_path}/fact_sales.parquet' (FORMAT PARQUET)")
     kept = keyed.stream_sales_dedup(spark, str(tmp_path))
     assert sorted(row["loaded_at"] for row in kept.collect()) == [times[0], times[3]]
+    files = [file for path in kept.inputFiles() for file in [pq.ParquetFile(path.removeprefix("file://")).metadata] if file.num_rows]
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}  # state and table hold every line
 
 
 def test_work_on_batches_is_planned_at_run_time(spark, tmp_path):
