@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import days_between, month_start
-from ledgerlens.operators.materialize import materialize
+from ledgerlens.operators.materialize import materialize, spread
 
 FEATURES = ["recency_days", "frequency", "monetary", "product_breadth", "tenure_days", "recent_orders",
             "recent_spend"]
@@ -36,8 +36,9 @@ def customer_features(sales: DataFrame, customers: DataFrame, cutoff: date, rece
     """
     before = sales.where(F.col("order_date").isNotNull() & (F.col("order_date") < F.lit(cutoff))
                          & F.col("customer_key").isNotNull())
+    lines = before.select("customer_key", "order_number", "product_key", "order_date", "sales_amount")
     recent = F.col("order_date") >= F.date_sub(F.lit(cutoff), recent_days)
-    per_key = (before.groupBy("customer_key")
+    per_key = (spread(lines).groupBy("customer_key")
                .agg(days_between(F.max("order_date"), F.lit(cutoff)).alias("recency_days"),
                     F.count_distinct("order_number").alias("frequency"),
                     F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("long").alias("monetary"),

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import functions as F
 
 from ledgerlens import jobs
+from ledgerlens.operators.materialize import spread
+from ledgerlens.plans import models
 from ledgerlens.session import apply_recommended_conf, apply_sales_conf
 from ledgerlens.sources.tables import SCHEMAS
 
@@ -78,3 +81,21 @@ def test_lines_of_a_large_customer_are_split_for_their_attributes_at_order(spark
         found = lines.collect()
         assert len(found) == 200_000 and {row["country"] for row in found} == {"France"}
         assert "skew=true" in lines._jdf.queryExecution().executedPlan().toString()
+
+
+def dealt_anew(frame) -> bool:
+    return "RebalancePartitions" in frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lines_of_one_row_group_are_spread_over_many_tasks(spark):
+    """One task produces all lines, as if it had read them from one row group; half of them have no order number."""
+    lines = spark.range(0, 200_000, numPartitions=1).select("id", F.when(F.col("id") % 2 == 0, F.col("id")).alias("order_number"))
+    with small_sizes(spark):
+        found = spread(lines).groupBy(F.spark_partition_id().alias("task"), F.col("order_number").isNull()).count().collect()
+    assert sum(row["count"] for row in found) == 200_000
+    assert len({row["task"] for row in found}) > 20
+
+
+def test_lines_are_spread_before_customers_features_are_counted(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    assert dealt_anew(models.customer_features(jobs.read_fact_sales(spark, tables), jobs.read_dim_customers(spark, tables), date(2026, 1, 1)))
