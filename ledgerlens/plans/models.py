@@ -137,7 +137,7 @@ def lifetime_value(sales: DataFrame, as_of: date, caution: float = 6.0) -> DataF
     amount = F.coalesce("sales_amount", F.lit(0))
     last_year = F.col("order_date") >= F.lit(months_before(as_of, 12))
     history = materialize(
-        sales.where(F.col("customer_key").isNotNull() & F.col("order_number").isNotNull() & (F.col("order_date") < F.lit(as_of)))
+        spread(sales.where(F.col("customer_key").isNotNull() & F.col("order_number").isNotNull() & (F.col("order_date") < F.lit(as_of))))
         .groupBy("customer_key")
         .agg(F.count_distinct("order_number").alias("total_orders"),
              days_between(F.max("order_date"), F.lit(as_of)).alias("recency_days"),

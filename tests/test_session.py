@@ -99,3 +99,10 @@ def test_lines_of_one_row_group_are_spread_over_many_tasks(spark):
 def test_lines_are_spread_before_customers_features_are_counted(spark, data_root):
     tables = f"{data_root}/sf0.001"
     assert dealt_anew(models.customer_features(jobs.read_fact_sales(spark, tables), jobs.read_dim_customers(spark, tables), date(2026, 1, 1)))
+
+
+def test_lines_are_spread_before_orders_are_counted_for_expected_spend(spark, data_root, monkeypatch):
+    histories = []
+    monkeypatch.setattr(models, "materialize", lambda frame: histories.append(frame) or frame)
+    models.lifetime_value(jobs.read_fact_sales(spark, f"{data_root}/sf0.001"), date(2026, 1, 1))
+    assert [dealt_anew(frame) for frame in histories] == [True]
