@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.operators.materialize import spread
-from ledgerlens.plans import models
+from ledgerlens.plans import models, reports
 from ledgerlens.session import apply_recommended_conf, apply_sales_conf
 from ledgerlens.sources.tables import SCHEMAS
 
@@ -106,3 +106,8 @@ def test_lines_are_spread_before_orders_are_counted_for_expected_spend(spark, da
     monkeypatch.setattr(models, "materialize", lambda frame: histories.append(frame) or frame)
     models.lifetime_value(jobs.read_fact_sales(spark, f"{data_root}/sf0.001"), date(2026, 1, 1))
     assert [dealt_anew(frame) for frame in histories] == [True]
+
+
+def test_lines_are_spread_before_the_customer_report_counts(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    assert dealt_anew(reports.customer_report(jobs.read_fact_sales(spark, tables), jobs.read_dim_customers(spark, tables), date(2026, 1, 1)))
