@@ -111,3 +111,8 @@ def test_lines_are_spread_before_orders_are_counted_for_expected_spend(spark, da
 def test_lines_are_spread_before_the_customer_report_counts(spark, data_root):
     tables = f"{data_root}/sf0.001"
     assert dealt_anew(reports.customer_report(jobs.read_fact_sales(spark, tables), jobs.read_dim_customers(spark, tables), date(2026, 1, 1)))
+
+
+def test_lines_are_spread_before_the_product_report_counts(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    assert dealt_anew(reports.product_report(jobs.read_fact_sales(spark, tables), jobs.read_dim_products(spark, tables), date(2026, 1, 1)))
